@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import unicodedata
 
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _unicode_decimal_digits() -> tuple[str, str]:
@@ -62,13 +65,31 @@ def normalize_host(host: Column | str) -> Column:
     return F.when(cleaned != "", cleaned)
 
 
+@F.pandas_udf(StringType())
+def nfc(labels: pd.Series) -> pd.Series:
+    """Unicode NFC form of each label (nulls stay null).
+
+    Spark has no built-in Unicode normalisation, so this is a vectorised
+    Arrow UDF; callers apply it to distinct labels after a first aggregation,
+    never to every row.
+    """
+    return labels.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
+
+
+def clean_label(label: Column | str) -> Column:
+    """A label already in NFC, stripped of surrounding Unicode white space and
+    lower-cased; null or empty labels become ``'unknown'``."""
+    col = F.col(label) if isinstance(label, str) else label
+    lowered = F.lower(strip_unicode_space(col))
+    return F.when(lowered.isNull() | (lowered == ""), F.lit("unknown")).otherwise(lowered)
+
+
 def normalize_category(category: Column | str) -> Column:
     """Category in Unicode NFC, stripped of surrounding Unicode white space and
     lower-cased; null or empty labels become ``'unknown'``.  Accents and scripts
     are kept, so composed and decomposed forms of one label meet after NFC."""
     col = F.col(category) if isinstance(category, str) else category
-    lowered = F.lower(strip_unicode_space(F.unicode_normalize(col, "NFC")))
-    return F.when(lowered.isNull() | (lowered == ""), F.lit("unknown")).otherwise(lowered)
+    return clean_label(nfc(col))
 
 
 def canonical_phone(phone: Column | str) -> Column:

@@ -21,7 +21,7 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "teleflow") -> SparkSession:
     """Create (or reuse) a session with the library's recommended settings."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
