@@ -48,3 +48,43 @@ def refuse_existing(spark: SparkSession, path: str) -> None:
     """Raise when an output folder already exists (outputs are never merged)."""
     if exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
+
+
+def is_hidden(name: str) -> bool:
+    """Names Spark's file sources skip: starting with ``_`` or ``.``."""
+    return name.startswith("_") or name.startswith(".")
+
+
+def list_data_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
+    """``(relative path with a leading '/', length)`` of every non-empty data file under ``root``.
+
+    Metadata only, from the Hadoop FileSystem listing that any Spark read of
+    ``root`` performs anyway; hidden files and folders are skipped.
+    """
+    fs, jpath = _jvm_path(spark, root)
+    base = fs.makeQualified(jpath).toUri().getPath().rstrip("/")
+    found = []
+    it = fs.listFiles(jpath, True)
+    while it.hasNext():
+        status = it.next()
+        path = status.getPath().toUri().getPath()
+        rel = path[len(base):]
+        if any(is_hidden(part) for part in rel.split("/") if part) or status.getLen() == 0:
+            continue
+        found.append((rel, int(status.getLen())))
+    return sorted(found)
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    fs, jpath = _jvm_path(spark, path)
+    fs.mkdirs(jpath)
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create (or replace) a small marker file at ``path``."""
+    fs, jpath = _jvm_path(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()

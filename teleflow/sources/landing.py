@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from teleflow.sources.fs import qualified
 
 
-def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str], recursive: bool = True) -> DataFrame:
     """Every line of every data file under ``path`` as ``value`` (the text scan).
 
     Hidden files and names starting with ``_`` or ``.`` are skipped, as by
-    every Spark file source.  Line terminators (LF, CR LF, CR) are removed.
+    every Spark file source.  Lines end at a newline (LF); a final line
+    without one is still a line.
     """
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
-    return reader.text(path)
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
+    return reader.text(path if isinstance(path, str) else list(path))
 
 
 def _relative_path(spark: SparkSession, root: str) -> F.Column:
@@ -33,10 +34,13 @@ def _relative_path(spark: SparkSession, root: str) -> F.Column:
     return F.when(full.startswith(decoded_root), F.substring(full, len(decoded_root) + 1, 1 << 30)).otherwise(full)
 
 
-def read_lines_with_source(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+def read_lines_with_source(
+    spark: SparkSession, root: str, recursive: bool = True, files: list[str] | None = None
+) -> DataFrame:
     """Lines with ``file_path`` relative to ``root`` (leading ``/``) and the split
-    coordinates ``_split_start`` and ``_row_id`` used for numbering."""
-    df = read_lines(spark, root, recursive)
+    coordinates ``_split_start`` and ``_row_id`` used for numbering.  With
+    ``files``, only those files (full paths under ``root``) are read."""
+    df = read_lines(spark, files if files else root, recursive)
     return df.select(
         _relative_path(spark, root).alias("file_path"),
         F.col("_metadata.file_block_start").alias("_split_start"),
@@ -63,9 +67,12 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_numbered_lines(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
-    """``(file_path, line_no, line)`` for every line of every data file under ``root``.
+def read_numbered_lines(
+    spark: SparkSession, root: str, recursive: bool = True, files: list[str] | None = None
+) -> DataFrame:
+    """``(file_path, line_no, line)`` for every line of every data file under ``root``
+    (or of ``files`` only).
 
     The result is deterministic, so it can be recomputed after a lost executor.
     """
-    return number_lines(read_lines_with_source(spark, root, recursive))
+    return number_lines(read_lines_with_source(spark, root, recursive, files))
