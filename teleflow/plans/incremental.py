@@ -160,32 +160,56 @@ def init_totals(spark: SparkSession, root: str, totals: DataFrame) -> int:
     return 1
 
 
-def merge_totals(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> int:
-    """Add ``batch`` (one row per phone) into the cumulative totals at ``root``.
-
-    The merge writes a complete new version (totals plus the set of applied
-    batch ids) and only then marks it committed, so readers see the old or
-    the new state, never a mix.  A batch id already applied changes nothing.
+def merge_additive(
+    spark: SparkSession,
+    root: str,
+    batch: DataFrame,
+    keys: list[str],
+    values: list[str],
+    batch_id: str,
+) -> int:
+    """Add ``batch`` (one row per key) into the versioned table at ``root``, once per ``batch_id``.
+
+    Keys match null-safely; a side missing a key counts 0; 64-bit overflow
+    fails the job.  The merge writes a complete new version (rows plus the
+    set of applied batch ids) and only then marks it committed, so readers
+    see the old or the new state, never a mix, and repeating a batch id
+    changes nothing.  Without any version yet, the batch becomes the first.
     Returns the current version afterwards.
     """
     current = versioned.current_version(spark, root)
-    if current is None:
-        raise FileNotFoundError(f"no committed version under {root}")
-    applied = applied_batches(spark, root, current)
+    applied = applied_batches(spark, root, current) if current is not None else set()
     if batch_id in applied:
         return current
-    old = spark.read.parquet(f"{versioned.version_path(root, current)}/totals")
-    new = batch.select("phone", *[F.col(c).cast("bigint").alias(f"_b_{c}") for c in TOTALS_ORDER])
-    merged = old.join(new, "phone", "full_outer").select(
-        "phone", *[_checked_add(c, f"_b_{c}").alias(c) for c in TOTALS_ORDER]
-    )
-    path = versioned.version_path(root, current + 1)
+    new = batch.select(*keys, *[F.col(c).cast("bigint").alias(f"_b_{c}") for c in values])
+    if current is None:
+        merged = new.select(*keys, *[F.col(f"_b_{c}").alias(c) for c in values])
+        number = 1
+    else:
+        old = spark.read.parquet(f"{versioned.version_path(root, current)}/totals")
+        cond = None
+        for k in keys:
+            eq = old[k].eqNullSafe(new[k])
+            cond = eq if cond is None else cond & eq
+        joined = old.join(new, cond, "full_outer")
+        merged = joined.select(
+            *[F.coalesce(old[k], new[k]).alias(k) for k in keys],
+            *[_checked_add(c, f"_b_{c}").alias(c) for c in values],
+        )
+        number = current + 1
+    path = versioned.version_path(root, number)
     merged.write.mode("overwrite").parquet(f"{path}/totals")
     spark.createDataFrame([(b,) for b in sorted(applied | {batch_id})], "batch_id string").write.mode(
         "overwrite"
     ).parquet(f"{path}/batches")
     write_marker(spark, f"{path}/_SUCCESS")
-    return current + 1
+    return number
+
+
+def merge_totals(spark: SparkSession, root: str, batch: DataFrame, batch_id: str) -> int:
+    """Add a batch of per-phone totals into the cumulative totals at ``root``
+    exactly once per ``batch_id`` (see :func:`merge_additive`)."""
+    return merge_additive(spark, root, batch, ["phone"], list(TOTALS_ORDER), batch_id)
 
 
 def read_totals(spark: SparkSession, root: str) -> DataFrame:
