@@ -15,3 +15,11 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the library's functions to Python workers by value, so user functions
+# and operators built on it run on executors where the package is not installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -59,4 +59,4 @@ def hash_bucket(key: Column | str, n: int) -> Column:
     """
     if n <= 0:
         raise ValueError("n must be positive")
-    return F.pmod(F.bitwise_and(string_hash32(key), F.lit(2147483647)), F.lit(n)).cast("int")
+    return F.pmod(string_hash32(key).bitwiseAND(F.lit(2147483647)), F.lit(n)).cast("int")

@@ -5,8 +5,10 @@
 * :func:`fold_groups` runs a user fold over the rows of every group (the
   combiner and reducer roles).  The fold is applied to Arrow batches inside
   each partition and its partial results are merged there, so only one
-  partial row per key and partition is shuffled; the final merge sees one
-  row per partition for a key, never the key's raw rows.  A key holding a
+  partial row per key and partition is shuffled.  The partials are then
+  hash-partitioned by key and merged again batch-wise, one Python call per
+  Arrow batch rather than per group; the final merge sees one row per
+  upstream partition for a key, never the key's raw rows.  A key holding a
   large share of all rows is therefore folded by every task in parallel.
 """
 
@@ -65,8 +67,23 @@ def fold_groups(
 
     partials = df.mapInPandas(partial, state_schema)
 
-    def final(states: pd.DataFrame) -> pd.DataFrame:
-        merged = merge(states)
-        return finish(merged) if finish is not None else merged
+    # Every key's partial rows meet in one partition; merging a whole
+    # partition at once is then the same as merging each key.
+    return partials.repartition(*keys).mapInPandas(final_merge(merge, finish, merge_every), output_schema or state_schema)
 
-    return partials.groupBy(*keys).applyInPandas(final, output_schema or state_schema)
+
+def final_merge(merge: RowFunction, finish: RowFunction | None, merge_every: int):
+    """Partition function merging all partial states of a partition (keys are co-located)."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending: list[pd.DataFrame] = []
+        for batch in batches:
+            pending.append(batch)
+            if len(pending) >= merge_every:
+                pending = [merge(pd.concat(pending, ignore_index=True))]
+        if pending:
+            merged = merge(pd.concat(pending, ignore_index=True))
+            if len(merged):
+                yield finish(merged) if finish is not None else merged
+
+    return run

@@ -8,8 +8,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the library relies on: UTC for every date and hour bucket, AQE for
-# skewed joins and partition coalescing, and partial merging of session windows.
+# skewed joins and partition coalescing, partial merging of session windows
+# inside each task, and RocksDB for streaming state (kept off the JVM heap).
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

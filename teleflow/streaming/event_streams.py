@@ -9,8 +9,8 @@ checkpoint folder and can be stopped and restarted at any point:
 * :func:`start_late_arrivals` appends an alert for every late copy;
 * :func:`start_merged_aggregate` keeps a cumulative table (per phone, per
   hour and phone, per carrier and phone, ...) up to date: each micro-batch
-  is aggregated and merged into a versioned table exactly once per batch
-  id, so a batch repeated after a failure adds nothing;
+  is aggregated once and its partial sums are stored under its batch id, so
+  a batch repeated after a failure replaces itself and adds nothing;
 * :func:`start_windowed_traffic` and :func:`start_phone_sessions` emit closed
   event-time windows and sessions once the watermark passes them.
 
@@ -30,8 +30,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from teleflow.functions.phones import number_prefix, record_bytes
-from teleflow.plans import incremental
-from teleflow.sources import versioned
 
 DEDUP_DELAY = "1 hour"
 
@@ -80,35 +78,39 @@ def start_merged_aggregate(
     once: bool = True,
     enrich: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Keep a cumulative table of ``values`` (summable columns) per ``keys``.
+    """Keep a cumulative table of summable ``values`` per ``keys``.
 
     ``keys(df)`` returns the grouping columns (named) and ``values()`` the
-    summable aggregate columns by name; each micro-batch of
-    deduplicated records is grouped, summed and merged into the versioned
-    table at ``table_root`` under its batch id.
+    summable aggregate columns by name.  Each micro-batch of deduplicated
+    records is grouped and summed once, and the partial sums are written as
+    ``table_root/batch=N``; a batch repeated after a failure overwrites its
+    own folder, so it is never counted twice.  Writing costs one pass over
+    the batch, never a rewrite of the table; :func:`read_merged` adds the
+    partial sums up per key, and :func:`compact_merged` folds them into one
+    base folder when many batches have piled up.
     """
     deduped = dedup_within_arrival_watermark(events)
     if enrich is not None:
         deduped = enrich(deduped)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        key_cols = keys(batch)
+    def write_partials(batch: DataFrame, batch_id: int) -> None:
         columns = values()
-        summed = batch.groupBy(*key_cols).agg(*[expr.alias(name) for name, expr in columns.items()])
-        names = summed.columns[: len(key_cols)]
-        incremental.merge_additive(batch.sparkSession, table_root, summed, names, list(columns), f"b{batch_id}")
+        summed = batch.groupBy(*keys(batch)).agg(*[expr.alias(name) for name, expr in columns.items()])
+        summed.write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
 
-    writer = deduped.writeStream.foreachBatch(merge)
+    writer = deduped.writeStream.foreachBatch(write_partials)
     return _available_now(writer, checkpoint, once).start()
 
 
-def read_merged(spark: SparkSession, table_root: str) -> DataFrame:
-    """The current state of a cumulative table."""
-    return incremental.read_totals(spark, table_root)
+def read_merged(spark: SparkSession, table_root: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The cumulative table: partial sums of all written batches added up per key."""
+    partials = spark.read.parquet(table_root)
+    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
 
 
-def has_state(spark: SparkSession, table_root: str) -> bool:
-    return versioned.current_version(spark, table_root) is not None
+def compact_merged(spark: SparkSession, table_root: str, target: str, keys: list[str], values: list[str]) -> None:
+    """Write the current cumulative state of ``table_root`` as one table at ``target``."""
+    read_merged(spark, table_root, keys, values).write.mode("errorifexists").parquet(target)
 
 
 def count_and_flows() -> dict[str, F.Column]:
