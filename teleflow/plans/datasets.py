@@ -49,7 +49,9 @@ def _for_each_folder(spark: SparkSession, src: str, dst: str, job: Callable[[str
     """Run ``job(folder, files, target)`` for every folder of ``src``, several at a time.
 
     Each call is an ordinary distributed Spark job; running folders
-    concurrently keeps the cluster busy when folders are small.
+    concurrently keeps the cluster busy when folders are small.  ``dst`` is
+    refused when it exists; each job then appends to its own folder, since a
+    folder's output may sit beside the outputs of its subfolders.
     """
     refuse_existing(spark, dst)
     folders = folders_of(spark, src)
@@ -72,7 +74,7 @@ def compact_files(spark: SparkSession, src: str, dst: str, num_files: int = 1, p
         raise ValueError("num_files must be at least 1")
 
     def job(folder: str, files: list[str], target: str) -> None:
-        read_lines(spark, files, recursive=False).repartition(num_files).write.mode("errorifexists").text(target)
+        read_lines(spark, files, recursive=False).repartition(num_files).write.mode("append").text(target)
 
     _for_each_folder(spark, src, dst, job, parallel)
 
@@ -89,7 +91,7 @@ def merge_files_ordered(spark: SparkSession, src: str, dst: str, parallel: int =
     def job(folder: str, files: list[str], target: str) -> None:
         lines = read_numbered_lines(spark, src, recursive=False, files=files)
         ordered = lines.orderBy(F.col("file_path"), F.col("line_no")).select("line").coalesce(1)
-        ordered.write.mode("errorifexists").text(target)
+        ordered.write.mode("append").text(target)
 
     _for_each_folder(spark, src, dst, job, parallel)
 
