@@ -66,7 +66,7 @@ def approx_heavy_hitter_phones_report(spark: SparkSession, tables_dir: str, shar
     counter per phone it sees.  ``N`` is one number computed by the same
     kind of pass.
     """
-    events = distinct_events(spark, tables_dir).select("phone")
+    events = distinct_events(spark, tables_dir, ("phone",)).select("phone")
     per_phone = events.groupBy("phone").agg(F.count(F.lit(1)).alias("_n"))
     total = per_phone.agg(F.sum("_n")).first()[0] or 0
     hitters = per_phone.where(F.col("phone").isNotNull() & (F.col("_n") >= F.lit(share) * F.lit(total)))

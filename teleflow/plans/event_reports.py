@@ -29,9 +29,16 @@ EVENT_COLUMNS = (
 UNKNOWN = "unknown"
 
 
-def distinct_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per traffic record, keeping its first arrival."""
-    return first_arrival(tables.flow_events(spark, tables_dir).select(*EVENT_COLUMNS))
+def distinct_events(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per traffic record, keeping its first arrival.
+
+    ``columns`` limits the payload carried through the deduplication to what
+    the report needs, so the Parquet scan reads only those columns (the
+    first-arrival payload travels as one struct, which the optimizer cannot
+    prune by itself).
+    """
+    keep = EVENT_COLUMNS if columns is None else ("event_id", "ingest_ts", *[c for c in columns if c not in ("event_id", "ingest_ts")])
+    return first_arrival(tables.flow_events(spark, tables_dir).select(*keep))
 
 
 def event_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,8 +46,8 @@ def event_dedup_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_events(spark, tables_dir)
 
 
-def _phone_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_events(spark, tables_dir).where(F.col("phone").isNotNull())
+def _phone_events(spark: SparkSession, tables_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    return distinct_events(spark, tables_dir, ("phone", *columns)).where(F.col("phone").isNotNull())
 
 
 def with_prefix_info(spark: SparkSession, tables_dir: str, events: DataFrame, column: str) -> DataFrame:
@@ -54,7 +61,7 @@ def with_prefix_info(spark: SparkSession, tables_dir: str, events: DataFrame, co
 
 def event_phone_totals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per phone: records and 64-bit counter sums over distinct records."""
-    return _phone_events(spark, tables_dir).groupBy("phone").agg(
+    return _phone_events(spark, tables_dir, ("up_packets", "up_flow", "down_packets", "down_flow")).groupBy("phone").agg(
         F.count(F.lit(1)).alias("events"),
         sum0("up_packets"), sum0("up_flow"), sum0("down_packets"), sum0("down_flow"),
     )
@@ -80,7 +87,7 @@ def top_k_by_bytes(totals: DataFrame, k: int = 10) -> DataFrame:
 
 def top_phones_by_bytes_report(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k phones that moved the most bytes over distinct records."""
-    return top_k_by_bytes(phone_bytes(distinct_events(spark, tables_dir)), k)
+    return top_k_by_bytes(phone_bytes(distinct_events(spark, tables_dir, ("phone", "up_flow", "down_flow"))), k)
 
 
 def _traffic_aggs(phones: bool = True):
@@ -92,13 +99,15 @@ def _traffic_aggs(phones: bool = True):
 
 def carrier_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, distinct phones and bytes per carrier of the phone's prefix."""
-    events = with_prefix_info(spark, tables_dir, distinct_events(spark, tables_dir), "carrier")
+    events = distinct_events(spark, tables_dir, ("phone", "up_flow", "down_flow"))
+    events = with_prefix_info(spark, tables_dir, events, "carrier")
     return events.groupBy("carrier").agg(*_traffic_aggs())
 
 
 def host_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, distinct phones and bytes per host compared without case or surrounding space."""
-    events = distinct_events(spark, tables_dir).withColumn("host", normalize_host("host"))
+    events = distinct_events(spark, tables_dir, ("phone", "host", "up_flow", "down_flow"))
+    events = events.withColumn("host", normalize_host("host"))
     return events.where(F.col("host").isNotNull()).groupBy("host").agg(*_traffic_aggs())
 
 
@@ -109,7 +118,7 @@ def category_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct raw labels then pass through Unicode normalisation, and a second
     small aggregation merges labels that clean to the same text.
     """
-    events = distinct_events(spark, tables_dir)
+    events = distinct_events(spark, tables_dir, ("category", "up_flow", "down_flow"))
     per_raw = events.groupBy("category").agg(_count_as("events"), sum0("up_flow"), sum0("down_flow"))
     cleaned = per_raw.withColumn("category", clean_label(nfc(F.col("category"))))
     return cleaned.groupBy("category").agg(
@@ -123,13 +132,14 @@ def _count_as(name: str):
 
 def hourly_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, active phones and bytes per UTC hour of event time."""
-    events = distinct_events(spark, tables_dir).withColumn("hour_start", F.date_trunc("hour", "event_ts"))
+    events = distinct_events(spark, tables_dir, ("event_ts", "phone", "up_flow", "down_flow"))
+    events = events.withColumn("hour_start", F.date_trunc("hour", "event_ts"))
     return events.groupBy("hour_start").agg(*_traffic_aggs())
 
 
 def daily_phone_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each phone's records and counters per UTC day of event time."""
-    events = _phone_events(spark, tables_dir).withColumn("day", F.to_date("event_ts"))
+    events = _phone_events(spark, tables_dir, ("event_ts", *("up_packets", "up_flow", "down_packets", "down_flow"))).withColumn("day", F.to_date("event_ts"))
     return events.groupBy("phone", "day").agg(
         _count_as("events"), sum0("up_packets"), sum0("up_flow"), sum0("down_packets"), sum0("down_flow")
     )
@@ -137,14 +147,15 @@ def daily_phone_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def network_daily_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, phones and bytes per network generation and UTC day."""
-    events = with_prefix_info(spark, tables_dir, distinct_events(spark, tables_dir), "network")
+    events = distinct_events(spark, tables_dir, ("event_ts", "phone", "up_flow", "down_flow"))
+    events = with_prefix_info(spark, tables_dir, events, "network")
     events = events.withColumn("day", F.to_date("event_ts"))
     return events.groupBy("network", "day").agg(*_traffic_aggs())
 
 
 def phone_activity_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per phone: first and last seen, active days, distinct devices and addresses, records."""
-    events = _phone_events(spark, tables_dir)
+    events = _phone_events(spark, tables_dir, ("event_ts", "mac", "ip"))
     return events.groupBy("phone").agg(
         F.min("event_ts").alias("first_seen"),
         F.max("event_ts").alias("last_seen"),
@@ -161,7 +172,7 @@ def top_hosts_per_phone_report(spark: SparkSession, tables_dir: str, k: int = 3)
     The rank filter over a ``row_number`` window lets Spark cut every task's
     rows to the top k per phone before the shuffle (window group limit).
     """
-    events = _phone_events(spark, tables_dir).withColumn("host", normalize_host("host"))
+    events = _phone_events(spark, tables_dir, ("host", "up_flow", "down_flow")).withColumn("host", normalize_host("host"))
     per_host = events.where(F.col("host").isNotNull()).groupBy("phone", "host").agg(
         F.sum(record_bytes()).alias("bytes")
     )
@@ -190,7 +201,7 @@ def ingest_lag_by_hour_report(spark: SparkSession, tables_dir: str, late_seconds
 def phone_sessions_report(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each phone's traffic cut into sessions at silences longer than the gap."""
     spark.conf.set(LOCAL_MERGE_CONF, "true")
-    events = _phone_events(spark, tables_dir)
+    events = _phone_events(spark, tables_dir, ("event_ts", "up_flow", "down_flow"))
     sessions = gap_sessions(
         events, "phone", "event_ts", gap_minutes * 60,
         [_count_as("events"), F.sum(record_bytes()).alias("bytes")],
@@ -217,7 +228,7 @@ def device_phone_components_report(spark: SparkSession, tables_dir: str) -> Data
 
 def host_error_rates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host: records with a status, error records (status >= 400) and their share."""
-    events = distinct_events(spark, tables_dir).withColumn("host", normalize_host("host"))
+    events = distinct_events(spark, tables_dir, ("host", "status")).withColumn("host", normalize_host("host"))
     events = events.where(F.col("status").isNotNull() & F.col("host").isNotNull())
     per_host = events.groupBy("host").agg(
         _count_as("records"), F.count_if(F.col("status") >= 400).alias("errors")
@@ -227,7 +238,7 @@ def host_error_rates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_phones_per_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phones seen for the first time per UTC day, and phones active that day."""
-    phone_days = _phone_events(spark, tables_dir).select("phone", F.to_date("event_ts").alias("day")).distinct()
+    phone_days = _phone_events(spark, tables_dir, ("event_ts",)).select("phone", F.to_date("event_ts").alias("day")).distinct()
     firsts = phone_days.groupBy("phone").agg(F.min("day").alias("day")).groupBy("day").agg(_count_as("new_phones"))
     active = phone_days.groupBy("day").agg(_count_as("active_phones"))
     return firsts.join(active, "day").select("day", "new_phones", "active_phones")
@@ -235,7 +246,7 @@ def new_phones_per_day_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def phone_busy_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each phone's hour of day (UTC) with most bytes, smallest hour on ties."""
-    events = _phone_events(spark, tables_dir)
+    events = _phone_events(spark, tables_dir, ("event_ts", "up_flow", "down_flow"))
     per_hour = events.groupBy("phone", F.hour("event_ts").alias("hour")).agg(F.sum(record_bytes()).alias("bytes"))
     best = per_hour.groupBy("phone").agg(
         F.max(F.struct(F.col("bytes"), (-F.col("hour")).alias("neg_hour"))).alias("_best"),
@@ -251,7 +262,7 @@ def phone_busy_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_anomaly_phones_report(spark: SparkSession, tables_dir: str, min_days: int = 3, sigmas: float = 2.0) -> DataFrame:
     """Phone-days with bytes above the phone's daily mean plus ``sigmas`` population deviations."""
-    events = _phone_events(spark, tables_dir)
+    events = _phone_events(spark, tables_dir, ("event_ts", "up_flow", "down_flow"))
     daily = events.groupBy("phone", F.to_date("event_ts").alias("day")).agg(F.sum(record_bytes()).alias("bytes"))
     stats = daily.groupBy("phone").agg(
         F.count(F.lit(1)).alias("_days"),
@@ -263,7 +274,8 @@ def daily_anomaly_phones_report(spark: SparkSession, tables_dir: str, min_days:
 
 
 def _carrier_record_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    events = distinct_events(spark, tables_dir).where(F.col("up_flow").isNotNull() & F.col("down_flow").isNotNull())
+    events = distinct_events(spark, tables_dir, ("phone", "up_flow", "down_flow"))
+    events = events.where(F.col("up_flow").isNotNull() & F.col("down_flow").isNotNull())
     events = events.withColumn("bytes", F.col("up_flow").cast("bigint") + F.col("down_flow").cast("bigint"))
     return with_prefix_info(spark, tables_dir, events.select("phone", "bytes"), "carrier")
 
@@ -281,7 +293,7 @@ def event_sequence_per_phone_report(spark: SparkSession, tables_dir: str) -> Dat
     sizes of the phone's earlier slices, so a phone holding a large share of
     all records is numbered by many tasks.
     """
-    events = _phone_events(spark, tables_dir).select("phone", "event_id", "event_ts")
+    events = _phone_events(spark, tables_dir, ("event_ts",)).select("phone", "event_id", "event_ts")
     minute = F.floor(F.unix_micros("event_ts") / F.lit(60_000_000)).cast("bigint")
     numbered = sequence_within_groups(events, ["phone"], ["event_ts", "event_id"], minute, "seq")
     return numbered.select("phone", "seq", "event_id", "event_ts")
