@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from teleflow.operators.parse import LOG_LAYOUT, parse_flow_log, with_validation
 from teleflow.sources.fs import list_data_files, qualified, refuse_existing
+from teleflow.session import checkpoint_root
 from teleflow.sources.landing import _relative_path, read_lines, read_numbered_lines
 
 
@@ -88,10 +89,14 @@ def merge_files_ordered(spark: SparkSession, src: str, dst: str, parallel: int =
     file requires.
     """
 
+    checkpoint_root(spark)
+
     def job(folder: str, files: list[str], target: str) -> None:
         lines = read_numbered_lines(spark, src, recursive=False, files=files)
-        ordered = lines.orderBy(F.col("file_path"), F.col("line_no")).select("line").coalesce(1)
-        ordered.write.mode("append").text(target)
+        # Parallel range sort kept in the shared checkpoint folder; the one
+        # writer of the folder's file then only concatenates the ranges.
+        ordered = lines.orderBy(F.col("file_path"), F.col("line_no")).select("line").checkpoint(eager=True)
+        ordered.coalesce(1).write.mode("append").text(target)
 
     _for_each_folder(spark, src, dst, job, parallel)
 

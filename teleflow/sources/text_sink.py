@@ -38,20 +38,36 @@ def write_tsv(
 
     With ``order``, the rows are range-sorted in parallel; part files then hold
     consecutive ranges, so reading them in name order gives the global order.
-    ``single_file`` funnels the already sorted ranges into one file with a
-    narrow ``coalesce(1)`` - only the final write is a single task.
+    ``single_file`` funnels the already sorted ranges (checkpointed when the
+    session has a checkpoint folder) into one file with a narrow
+    ``coalesce(1)`` - only the final write is a single task.
     """
     spark: SparkSession = df.sparkSession
     refuse_existing(spark, path)
     out = df
     if order is not None:
         out = out.orderBy(*order)
+        if single_file:
+            # Sort in parallel and keep the ordered ranges in the shared
+            # checkpoint folder; the single writer then only concatenates
+            # them in partition order instead of sorting every range itself.
+            out = out.checkpoint(eager=True) if _has_checkpoint_dir(spark) else out
     out = out.select(to_tsv_line(columns))
     if single_file:
         out = out.coalesce(1)
     out.write.mode("errorifexists").text(path)
 
 
+def _has_checkpoint_dir(spark: SparkSession) -> bool:
+    from teleflow.session import checkpoint_root
+
+    try:
+        checkpoint_root(spark)
+    except RuntimeError:
+        return False
+    return True
+
+
 def write_tsv_buckets(
     df: DataFrame,
     path: str,
