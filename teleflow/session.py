@@ -38,12 +38,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
     Reliable checkpoints and intermediate tables go here, never to a
-    machine-local temporary folder.  Raises when the setting is missing so a
-    job cannot silently fall back to local disk.
+    machine-local temporary folder.  When the session names no folder, one
+    is set under the home directory of the session's default file system
+    (shared storage on a cluster), named after the application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        jvm = spark.sparkContext._jvm
+        fs = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+        home = fs.getHomeDirectory().toString().rstrip("/")
+        root = f"{home}/teleflow-checkpoints/{spark.sparkContext.applicationId}"
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
