@@ -7,6 +7,9 @@ every left node the smallest label of its right neighbours.  Labels only
 shrink, and after at most one round per link of the longest shortest chain
 every node carries the smallest left node of its component.
 
+Each round also lets every node take the label of its label (pointer
+jumping), so long chains converge in a logarithmic number of rounds.
+
 Each round is two partial hash aggregations and joins over the edge table,
 so a device shared by a third of all phones is reduced by every task in
 parallel.  The labels are written to the shared checkpoint folder every
@@ -38,10 +41,18 @@ def bipartite_components(
     for _ in range(max_rounds):
         right_label = pairs.join(labels, "_l").groupBy("_r").agg(F.min("_label").alias("_rl"))
         offered = pairs.join(right_label, "_r").groupBy("_l").agg(F.min("_rl").alias("_offer"))
-        updated = labels.join(offered, "_l", "left").select(
+        moved = labels.join(offered, "_l", "left").select(
             "_l",
+            F.col("_label").alias("_old"),
             F.least(F.col("_label"), F.coalesce(F.col("_offer"), F.col("_label"))).alias("_label"),
-            (F.col("_offer") < F.col("_label")).alias("_changed"),
+        )
+        # Pointer jumping: a node's label is a node of the same component, so
+        # the label of that node may replace it; chains shrink by half per round.
+        jumps = moved.select(F.col("_l").alias("_via"), F.col("_label").alias("_jump"))
+        updated = moved.join(jumps, moved["_label"] == jumps["_via"], "left").select(
+            "_l",
+            F.least(F.col("_label"), F.coalesce(F.col("_jump"), F.col("_label"))).alias("_label"),
+            (F.least(F.col("_label"), F.coalesce(F.col("_jump"), F.col("_label"))) < F.col("_old")).alias("_changed"),
         )
         updated = updated.checkpoint(eager=True)
         changed = updated.where(F.col("_changed")).limit(1).count()

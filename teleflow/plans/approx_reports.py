@@ -26,12 +26,16 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_phones_by_host_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per normalised host: exact distinct records and an HLL estimate of distinct phones."""
-    events = tables.flow_events(spark, tables_dir).withColumn("host", normalize_host("host"))
-    per_host = events.where(F.col("host").isNotNull()).groupBy("host").agg(
-        F.count_distinct("event_id").alias("events"),
-        F.approx_count_distinct("phone", DISTINCT_RSD).cast("double").alias("phones_estimate"),
+    events = tables.flow_events(spark, tables_dir).select("event_id", "phone", normalize_host("host").alias("host"))
+    events = events.where(F.col("host").isNotNull())
+    # Two aggregations joined on the (small) host key: a sketch per host, and
+    # exact distinct records per host.  Computing both in one aggregation
+    # would give every (host, event_id) pair its own sketch buffer.
+    phones = events.groupBy("host").agg(
+        F.approx_count_distinct("phone", DISTINCT_RSD).cast("double").alias("phones_estimate")
     )
-    return per_host
+    records = events.select("host", "event_id").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("events"))
+    return records.join(phones, "host").select("host", "events", "phones_estimate")
 
 
 def approx_distinct_devices_per_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
