@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from teleflow.functions.fields import normalize_host
 from teleflow.functions.phones import record_bytes
 from teleflow.operators.similarity import similar_pairs
+from teleflow.session import checkpoint_root
 from teleflow.plans.event_reports import _carrier_record_bytes, distinct_events, with_prefix_info
 from teleflow.sources import tables
 
@@ -67,11 +68,13 @@ def approx_heavy_hitter_phones_report(spark: SparkSession, tables_dir: str, shar
 
     Counts per phone come from one partially aggregated pass over the
     distinct records, so they are exact (zero error) and each task keeps one
-    counter per phone it sees.  ``N`` is one number computed by the same
-    kind of pass.
+    counter per phone it sees.  ``N`` is summed from the checkpointed
+    per-phone counts, so the events are read once.
     """
     events = distinct_events(spark, tables_dir, ("phone",)).select("phone")
-    per_phone = events.groupBy("phone").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per phone, checkpointed so N and the filter come from one pass.
+    checkpoint_root(spark)
+    per_phone = events.groupBy("phone").agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
     total = per_phone.agg(F.sum("_n")).first()[0] or 0
     hitters = per_phone.where(F.col("phone").isNotNull() & (F.col("_n") >= F.lit(share) * F.lit(total)))
     return hitters.select("phone", F.col("_n").cast("double").alias("est_records"))
