@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from teleflow.session import checkpoint_root
+
 
 def exact_percentiles(
     df: DataFrame,
@@ -42,6 +44,11 @@ def exact_percentiles(
     names = list(names or [f"p{int(p) if float(p).is_integer() else p}" for p in percentiles])
     vals = df.select(group, F.col(value).cast("bigint").alias("_v")).where(F.col("_v").isNotNull())
     vals = vals.withColumn("_range", F.shiftright(F.col("_v"), range_bits))
+    # Both passes read the narrow (group, value, range) rows; they are
+    # written once to the shared checkpoint folder so the input is not
+    # computed twice.
+    checkpoint_root(df.sparkSession)
+    vals = vals.checkpoint(eager=True)
 
     per_range = vals.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("_n"))
     upto = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, Window.currentRow)

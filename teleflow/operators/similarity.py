@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from teleflow.session import checkpoint_root
+
 
 def minhash_signatures(sets: DataFrame, entity: str, token: str, num_hashes: int) -> DataFrame:
     """``(entity, hash_index, min_hash)`` for every entity and hash index."""
@@ -41,7 +43,11 @@ def similar_pairs(
 
     ``sets`` holds one row per (entity, token); duplicates are removed here.
     """
-    sets = sets.select(entity, token).distinct()
+    # The distinct (entity, token) pairs feed four branches (signatures,
+    # set sizes and both sides of the overlap count); they are written once
+    # to the shared checkpoint folder instead of being derived four times.
+    checkpoint_root(sets.sparkSession)
+    sets = sets.select(entity, token).distinct().checkpoint(eager=True)
     sigs = minhash_signatures(sets, entity, token, num_bands * rows_per_band)
     banded = sigs.withColumn("band", F.floor(F.col("hash_index") / rows_per_band).cast("int"))
     buckets = banded.groupBy(entity, "band").agg(
