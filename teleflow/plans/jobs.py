@@ -143,10 +143,16 @@ def flow_report_job(
     if on_error == "quarantine":
         lines = read_numbered_lines(spark, src)
     else:
-        lines = read_lines(spark, src).select(F.lit(None).cast("string").alias("file_path"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+        # Failing needs no line numbers, so the numbering join is skipped.
+        lines = read_lines(spark, src).select(
+            F.lit(None).cast("string").alias("file_path"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("value").alias("line"),
+        )
     checked = with_validation(lines, LOG_LAYOUT)
     if on_error == "fail":
-        checked = checked.where(F.when(F.col("_reason").isNotNull(), F.raise_error(F.concat(F.lit("invalid flow log line: "), F.col("line")))).isNull())
+        message = F.concat(F.lit("invalid flow log line: "), F.col("line"))
+        checked = checked.where(F.when(F.col("_reason").isNotNull(), F.raise_error(message)).isNull())
     # One aggregation keeps both results of the single scan: valid lines are
     # summed per phone, and every invalid line forms a group of its own.
     valid = F.col("_reason").isNull()
