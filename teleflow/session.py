@@ -34,23 +34,34 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
+# Checkpoint folder of each running application, found or made once.
+_CHECKPOINT_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
     Reliable checkpoints and intermediate tables go here, never to a
     machine-local temporary folder.  When the session names no folder, one
-    is set under the home directory of the session's default file system
-    (shared storage on a cluster), named after the application.
+    is chosen once per application under the home directory of the session's
+    default file system (shared storage on a cluster).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        jvm = spark.sparkContext._jvm
-        fs = jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
-        home = fs.getHomeDirectory().toString().rstrip("/")
-        root = f"{home}/teleflow-checkpoints/{spark.sparkContext.applicationId}"
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    context = spark.sparkContext
+    root = _CHECKPOINT_ROOTS.get(context.applicationId)
+    if root is None:
+        # setCheckpointDir appends a folder of its own to what it is given, so
+        # it runs once and a folder set earlier by the caller is kept.
+        root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+        if not root:
+            jvm = context._jvm
+            fs = jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration())
+            home = fs.getHomeDirectory().toString().rstrip("/")
+            root = f"{home}/teleflow-checkpoints/{context.applicationId}"
+        root = root.rstrip("/")
+        _CHECKPOINT_ROOTS[context.applicationId] = root
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
+    return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -60,10 +71,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set (tests)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        root = fallback
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        spark.sparkContext.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
