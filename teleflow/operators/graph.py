@@ -1,64 +1,69 @@
-"""Connected components of a bipartite graph given as an edge table.
+"""Connected components of large graphs by random contraction.
 
-Nodes on the left (for example phones) are linked through shared right nodes
-(for example devices).  Every left node starts with its own label; each round
-gives every right node the smallest label of its left neighbours and then
-every left node the smallest label of its right neighbours.  Labels only
-shrink, and after at most one round per link of the longest shortest chain
-every node carries the smallest left node of its component.
+Each round gives every node a fresh random rank and merges it into the
+neighbour of smallest rank (or leaves it, if its own is smallest).  Links are
+then renamed to the merged nodes.  Whatever the graph looks like, a constant
+share of the nodes still in links disappears each round, so a chain of n nodes
+takes a number of rounds proportional to log n.
 
-Each round also lets every node take the label of its label (pointer
-jumping), so long chains converge in a logarithmic number of rounds.
-
-Each round is two partial hash aggregations and joins over the edge table,
-so a device shared by a third of all phones is reduced by every task in
-parallel.  The labels are written to the shared checkpoint folder every
-round, so lineage stays one round long and a lost executor only repeats the
-current round.  The driver sees one number per round: how many labels changed.
+The links that are left and the node names are written to the shared
+checkpoint folder each round and read back, so the plan of a round never
+contains the rounds before it.  The driver only asks whether links are left.
+A node with very many links is reduced by partial aggregation, and the joins
+on node names leave skewed keys to adaptive execution.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teleflow.session import checkpoint_root
+from teleflow.session import scratch_path
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    path = scratch_path(df.sparkSession, "components")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for the nodes in ``links``, whose two columns hold linked nodes.
+
+    ``component`` is the smallest node reachable from ``node``, itself
+    included.  Links of a node to itself only make it known; rows with a null
+    are ignored.
+    """
+    first, second = links.columns
+    links = _stored(links.select(F.col(first).alias("a"), F.col(second).alias("b")).dropna().distinct())
+    names = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    names = _stored(names.withColumn("name", F.col("node")))
+    links = links.where("a <> b")
+    round_number = 0
+    while not links.isEmpty():
+
+        def ranked(node: str) -> Column:
+            return F.struct(F.xxhash64(F.lit(round_number), node).alias("rank"), F.col(node).alias("to"))
+
+        ends = links.union(links.select("b", "a"))
+        merged = ends.groupBy("a").agg(F.min(ranked("b")).alias("best"))
+        merged = _stored(merged.select(F.col("a").alias("from"), F.least(ranked("a"), "best")["to"].alias("to")))
+        left = merged.select(F.col("from").alias("a"), F.col("to").alias("x"))
+        right = merged.select(F.col("from").alias("b"), F.col("to").alias("y"))
+        renamed = links.join(left, "a").join(right, "b").where("x <> y")
+        links = _stored(renamed.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        names = names.join(merged, names["name"] == merged["from"], "left")
+        names = _stored(names.select("node", F.coalesce("to", "name").alias("name")))
+        round_number += 1
+    smallest = names.groupBy("name").agg(F.min("node").alias("component"))
+    return names.join(smallest, "name").select("node", "component")
 
 
-def bipartite_components(
-    edges: DataFrame,
-    left: str,
-    right: str,
-    max_rounds: int = 100,
-) -> DataFrame:
+def bipartite_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``(left, component)`` where ``component`` is the smallest ``left`` value
     linked to it through shared ``right`` values (string order is UTF-8 bytes)."""
-    checkpoint_root(edges.sparkSession)
-    pairs = edges.select(F.col(left).alias("_l"), F.col(right).alias("_r")).distinct()
-    pairs = pairs.checkpoint(eager=True)
-    labels = pairs.select("_l").distinct().withColumn("_label", F.col("_l"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        right_label = pairs.join(labels, "_l").groupBy("_r").agg(F.min("_label").alias("_rl"))
-        offered = pairs.join(right_label, "_r").groupBy("_l").agg(F.min("_rl").alias("_offer"))
-        moved = labels.join(offered, "_l", "left").select(
-            "_l",
-            F.col("_label").alias("_old"),
-            F.least(F.col("_label"), F.coalesce(F.col("_offer"), F.col("_label"))).alias("_label"),
-        )
-        # Pointer jumping: a node's label is a node of the same component, so
-        # the label of that node may replace it; chains shrink by half per round.
-        jumps = moved.select(F.col("_l").alias("_via"), F.col("_label").alias("_jump"))
-        updated = moved.join(jumps, moved["_label"] == jumps["_via"], "left").select(
-            "_l",
-            F.least(F.col("_label"), F.coalesce(F.col("_jump"), F.col("_label"))).alias("_label"),
-            (F.least(F.col("_label"), F.coalesce(F.col("_jump"), F.col("_label"))) < F.col("_old")).alias("_changed"),
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("_l").alias(left), F.col("_label").alias("component"))
+    pairs = _stored(edges.select(F.col(left).alias("l"), F.col(right).alias("r")).dropna().distinct())
+    # Linking every left node to the smallest one with the same right node is enough.
+    centers = pairs.groupBy("r").agg(F.min("l").alias("center"))
+    labels = connected_components(pairs.join(centers, "r").select("l", "center"))
+    return labels.select(F.col("node").alias(left), "component")
