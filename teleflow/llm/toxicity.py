@@ -42,9 +42,9 @@ _OTHER_THAN_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def word_features(word: str) -> list[str]:
-    """The word's letters in lower case and its beginnings of three to six letters."""
+    """The word's letters in lower case and its beginnings of four to six letters."""
     letters = _OTHER_THAN_LETTERS.sub("", word).lower()
-    return [f"={letters}", *(f"{letters[:n]}-" for n in range(3, 7) if n < len(letters))]
+    return [f"={letters}", *(f"{letters[:n]}-" for n in range(4, 7) if n < len(letters))]
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_DOCUMENTS) -> pd.DataFrame:
