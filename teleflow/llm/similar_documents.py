@@ -57,6 +57,14 @@ _GAPS = np.isin(np.arange(256), [32, *range(9, 14)])
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; sorting beats ``np.unique`` on short arrays."""
+    values = np.sort(values)
+    keep = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=keep[1:])
+    return values[keep]
+
+
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
     """The set of shingle hashes of each text, in ascending order."""
     for _, data, offsets in text_groups(column):
@@ -75,7 +83,7 @@ def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
         first = np.searchsorted(starts, offsets)
         for low, high in zip(first[:-1].tolist(), first[1:].tolist()):
             if high - low >= SHINGLE_WORDS:
-                yield np.unique(shingles[low : high - SHINGLE_WORDS + 1])
+                yield _distinct(shingles[low : high - SHINGLE_WORDS + 1])
             elif high > low:
                 # Too short for a shingle: all its words as one.
                 yield mix((words[low:high] * _PLACES[: high - low]).sum(keepdims=True) + np.uint64(high - low))
@@ -147,7 +155,9 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, float]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = {set_name(s): s for s in shingle_sets(batch["text"])}
-            found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *seen.values()]), return_counts=True)
+            shingles = np.sort(np.concatenate([np.zeros(0, np.uint64), *seen.values()]))
+            starts = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]][: len(shingles)])
+            found, counts = shingles[starts], np.diff(np.r_[starts, len(shingles)])
             often = counts >= 2
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found[often].view(np.int64)), pa.array(counts[often].astype(np.int64))],
