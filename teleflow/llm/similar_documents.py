@@ -51,7 +51,7 @@ MOST_FREQUENT = 1_000_000
 SHORT_LIST = 12
 NEIGHBOURS = 3
 LARGEST_ENUMERATED = 12
-POSTINGS_PER_SLICE = 1_500_000
+POSTINGS_PER_SLICE = 700_000
 
 _GAPS = np.isin(np.arange(256), [32, *range(9, 14)])
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -194,7 +194,7 @@ def _keys(shingles: np.ndarray, frequent: np.ndarray, limit: int) -> tuple[np.nd
         if len(frequent):
             place = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
             shingles = shingles[np.argsort(frequent[place] == shingles, kind="stable")]
-        keys.append(shingles[: size - least_overlap(size) + 1])
+        keys.append(shingles[: size - least_overlap(size) + 1].copy())
         places.append(np.arange(len(keys[-1]), dtype=np.int32))
     return np.concatenate(keys), np.concatenate(places)
 
@@ -210,7 +210,7 @@ def candidate_lists(docs: DataFrame, frequent: np.ndarray, limit: int, slices: i
     frequent_everywhere = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 2_500) for whole in batches for at in range(0, len(whole), 2_500)):
             nodes: dict[int, int] = {}
             keys, places = [], []
             for shingles in shingle_sets(batch["text"]):
