@@ -24,13 +24,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from teleflow.llm.common import documents, stage_table
@@ -48,8 +48,10 @@ THRESHOLD = 75
 FREQUENT = 4
 MOST_FREQUENT = 1_000_000
 # Lists up to this length are compared pair by pair right away.
-SHORT_LIST = 12
+SHORT_LIST = 4
 NEIGHBOURS = 3
+# Rounds in which members of different components meet a few others before all do.
+MEETINGS = 2
 LARGEST_ENUMERATED = 12
 POSTINGS_PER_SLICE = 700_000
 
@@ -330,6 +332,38 @@ def similar(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return stage_table(both.mapInArrow(compare, "a long, b long"), "links")
 
 
+def _open_lists(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Members, with their component ``part``, of the lists that hold several components."""
+    named = members.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
+    named = stage_table(named.drop("component"), "long-lists")
+    spread = named.groupBy("list").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
+    return stage_table(named.join(spread.select("list"), "list", "left_semi"), "open-lists")
+
+
+def _next_apart(open_lists: DataFrame, meeting: int) -> DataFrame:
+    """Each member of an open list with the next ones in a few shuffled orders, if of other components."""
+    met = []
+    for turn in range(NEIGHBOURS):
+        order = Window.partitionBy("list").orderBy(F.xxhash64(F.lit(meeting), F.lit(turn), "node"), "node")
+        pair = open_lists.select(
+            F.col("node").alias("x"),
+            F.lead("node").over(order).alias("y"),
+            "part",
+            F.lead("part").over(order).alias("other"),
+        )
+        met.append(pair.where("part <> other").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+    return reduce(DataFrame.union, met)
+
+
+def _all_apart(open_lists: DataFrame) -> DataFrame:
+    """All pairs of members of a list that are of different components and can be similar."""
+    others = open_lists.toDF(*[c if c == "list" else f"other_{c}" for c in open_lists.columns])
+    most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    close = (100 + THRESHOLD) * most >= THRESHOLD * (F.col("size") + F.col("other_size"))
+    pairs = open_lists.join(others, "list").where((F.col("part") < F.col("other_part")) & close)
+    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -346,18 +380,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     nodes = found.select(F.col("a").alias("node")).union(found.where("list IS NULL").select("b")).distinct()
     whole_sets = compared_sets(docs, sets, nodes)
     links = similar(found.where("list IS NULL").select("a", "b"), whole_sets)
-    parts = connected_components(links)
     members = found.where("list IS NOT NULL").withColumnRenamed("a", "node").drop("b")
-    members = members.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
-    members = stage_table(members.drop("component"), "long-lists")
-    spread = members.groupBy("list").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    open_lists = members.join(spread.select("list"), "list", "left_semi")
-    others = open_lists.toDF(*[c if c == "list" else f"other_{c}" for c in open_lists.columns])
-    most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    close = (100 + THRESHOLD) * most >= THRESHOLD * (F.col("size") + F.col("other_size"))
-    rest = open_lists.join(others, "list").where((F.col("part") < F.col("other_part")) & close)
-    rest = rest.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
-    links = links.union(similar(rest, whole_sets))
+    for meeting in range(MEETINGS + 1):
+        open_lists = _open_lists(members, connected_components(links))
+        rest = _all_apart(open_lists) if meeting == MEETINGS else _next_apart(open_lists, meeting)
+        links = stage_table(links.union(similar(rest, whole_sets)), "links")
+        members = open_lists.drop("part")
     return _with_components(sets, connected_components(links))
 
 
