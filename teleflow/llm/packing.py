@@ -137,8 +137,8 @@ def best_fit_plan(counts: dict[int, int], most: int = SEQUENCE_TOKENS) -> np.nda
             left = counts[length] - done
             capacity = tree.tightest(length)
             if capacity is None:
-                # No open sequence has room: as many new ones as this length fills side by side.
-                fresh = -(-left // (most // length))
+                # No open sequence has room: as many new ones as this length fills up.
+                fresh = max(1, left // (most // length))
                 runs.setdefault(most, []).append((sequences, fresh))
                 tree.mark(most, True)
                 sequences += fresh
