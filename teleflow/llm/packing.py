@@ -144,9 +144,11 @@ def best_fit_plan(counts: dict[int, int], most: int = SEQUENCE_TOKENS) -> np.nda
                 sequences += fresh
                 continue
             sequence, count = runs[capacity].pop()
-            if count > left:
-                runs[capacity].append((sequence + left, count - left))
-                count = left
+            # A sequence that holds several of these pieces takes them all before the next one.
+            filled = max(1, left // (capacity // length))
+            if count > filled:
+                runs[capacity].append((sequence + filled, count - filled))
+                count = filled
             if not runs[capacity]:
                 tree.mark(capacity, False)
             put(length, done, count, sequence, capacity)

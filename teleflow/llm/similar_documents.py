@@ -326,9 +326,11 @@ def similar(pairs: DataFrame, members: DataFrame) -> DataFrame:
             linked = pa.array([reaches(x.as_buffer(), y.as_buffer()) for x, y in rows], pa.bool_())
             yield batch.select(["a", "b"]).filter(linked)
 
-    left = members.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
-    right = members.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    both = pairs.distinct().join(left, "a").join(right, "b").select("a", "b", "x", "y")
+    # The pairs are small beside the sets, so they go to the sets and only sets in pairs move.
+    pairs = bounded_broadcast(stage_table(pairs.distinct(), "candidate-pairs"), MOST_FREQUENT)
+    left = members.select(F.col("node").alias("a"), F.col("shingles").alias("x")).join(pairs, "a")
+    right = members.select(F.col("node").alias("b"), F.col("shingles").alias("y")).join(pairs.select("b"), "b", "left_semi")
+    both = left.join(right, "b").select("a", "b", "x", "y")
     return stage_table(both.mapInArrow(compare, "a long, b long"), "links")
 
 
