@@ -13,13 +13,13 @@ from teleflow.sources.fs import refuse_existing
 def to_tsv_line(columns: Sequence[str]) -> Column:
     """One text line from ``columns`` joined by tabs.
 
-    Fields must not be null or hold tabs or line breaks, since either would
+    Fields must not be null or hold tabs or line feeds, since either would
     shift or split the record; such rows fail the write instead of corrupting it.
     """
     checks = [
         F.assert_true(
-            F.col(c).isNotNull() & ~F.col(c).cast("string").rlike("[\t\r\n]"),
-            F.lit(f"field {c} is null or holds a tab or line break"),
+            F.col(c).isNotNull() & ~F.col(c).cast("string").rlike("[\t\n]"),
+            F.lit(f"field {c} is null or holds a tab or line feed"),
         )
         for c in columns
     ]
