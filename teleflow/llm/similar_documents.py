@@ -30,6 +30,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -295,41 +296,46 @@ def _match_lists(postings: pd.DataFrame) -> pd.DataFrame:
     return pd.concat([pair_rows, list_rows]).reindex(columns=["a", "b", "list", "size", "place"]).astype("Int64")
 
 
-def compared_sets(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The whole sets, as bytes, of the given ``node`` values."""
+def compared_texts(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A text, compressed, for each of the given ``node`` values.
+
+    A compressed text takes a fraction of the room of its set of hashes, so
+    texts are stored and moved, and sets are made again where they are compared.
+    """
     chosen = sets.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     chosen = bounded_broadcast(stage_table(chosen, "compared-documents"), MOST_FREQUENT)
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
         for batch in batches:
-            found = [(set_name(s), s.tobytes()) for s in shingle_sets(batch["text"])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([name for name, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary())],
-                names=["node", "shingles"],
-            )
+            names = pa.array([set_name(s) for s in shingle_sets(batch["text"])], pa.int64())
+            texts = pa.array([pack((text or "").encode()) for text in batch["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([names, texts], names=["node", "packed"])
 
     texts = _texts(docs).join(chosen, "doc_id", "left_semi")
-    return stage_table(texts.mapInArrow(whole, "node long, shingles binary"), "compared-sets")
+    return stage_table(texts.mapInArrow(packed, "node long, packed binary"), "compared-texts")
 
 
 def similar(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Those of the node pairs ``(a, b)`` whose whole sets in ``members`` reach the threshold."""
+    """Those of the node pairs ``(a, b)`` whose whole sets, from the texts in ``members``, reach the threshold."""
 
-    def reaches(x: bytes, y: bytes) -> bool:
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    def reaches(x: np.ndarray, y: np.ndarray) -> bool:
         common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
         return 100 * common >= THRESHOLD * (len(x) + len(y) - common)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = zip(batch["x"], batch["y"])
-            linked = pa.array([reaches(x.as_buffer(), y.as_buffer()) for x, y in rows], pa.bool_())
-            yield batch.select(["a", "b"]).filter(linked)
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in (whole.slice(at, 200) for whole in batches for at in range(0, len(whole), 200)):
+            x, y = (
+                shingle_sets(pa.array([unpack(text) for text in batch[side].to_pylist()], pa.large_binary()))
+                for side in ("x", "y")
+            )
+            yield batch.select(["a", "b"]).filter(pa.array(map(reaches, x, y), pa.bool_()))
 
-    # The pairs are small beside the sets, so they go to the sets and only sets in pairs move.
+    # The pairs are small beside the texts, so they go to the texts and only texts in pairs move.
     pairs = bounded_broadcast(stage_table(pairs.distinct(), "candidate-pairs"), MOST_FREQUENT)
-    left = members.select(F.col("node").alias("a"), F.col("shingles").alias("x")).join(pairs, "a")
-    right = members.select(F.col("node").alias("b"), F.col("shingles").alias("y")).join(pairs.select("b"), "b", "left_semi")
+    left = members.select(F.col("node").alias("a"), F.col("packed").alias("x")).join(pairs, "a")
+    right = members.select(F.col("node").alias("b"), F.col("packed").alias("y")).join(pairs.select("b"), "b", "left_semi")
     both = left.join(right, "b").select("a", "b", "x", "y")
     return stage_table(both.mapInArrow(compare, "a long, b long"), "links")
 
@@ -380,13 +386,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         candidate_lists(docs, frequent, enumeration_limit(list_length), slices), "candidate-lists"
     )
     nodes = found.select(F.col("a").alias("node")).union(found.where("list IS NULL").select("b")).distinct()
-    whole_sets = compared_sets(docs, sets, nodes)
-    links = similar(found.where("list IS NULL").select("a", "b"), whole_sets)
+    texts = compared_texts(docs, sets, nodes)
+    links = similar(found.where("list IS NULL").select("a", "b"), texts)
     members = found.where("list IS NOT NULL").withColumnRenamed("a", "node").drop("b")
     for meeting in range(MEETINGS + 1):
         open_lists = _open_lists(members, connected_components(links))
         rest = _all_apart(open_lists) if meeting == MEETINGS else _next_apart(open_lists, meeting)
-        links = stage_table(links.union(similar(rest, whole_sets)), "links")
+        links = stage_table(links.union(similar(rest, texts)), "links")
         members = open_lists.drop("part")
     return _with_components(sets, connected_components(links))
 
