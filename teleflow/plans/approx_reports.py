@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from teleflow.functions.fields import normalize_host
 from teleflow.functions.phones import record_bytes
+from teleflow.functions.times import utc_date
 from teleflow.operators.similarity import similar_pairs
 from teleflow.session import checkpoint_root
 from teleflow.plans.event_reports import _carrier_record_bytes, distinct_events, with_prefix_info
@@ -42,7 +43,7 @@ def approx_distinct_phones_by_host_report(spark: SparkSession, tables_dir: str)
 def approx_distinct_devices_per_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: HLL estimates of distinct devices and distinct phones."""
     events = tables.flow_events(spark, tables_dir)
-    return events.groupBy(F.to_date("event_ts").alias("day")).agg(
+    return events.groupBy(utc_date("event_ts").alias("day")).agg(
         F.approx_count_distinct("mac", DISTINCT_RSD).cast("double").alias("devices_estimate"),
         F.approx_count_distinct("phone", DISTINCT_RSD).cast("double").alias("phones_estimate"),
     )

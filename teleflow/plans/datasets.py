@@ -3,7 +3,7 @@ replace, ingest incrementally, overwrite a day, and merge totals.
 
 Data always moves through Spark readers and writers; the driver only lists
 file metadata and creates small marker files.  Nothing here deletes data:
-replaced versions stay until the storage owner's retention removes them.
+replaced versions are hidden from readers and left to the storage owner.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     base = qualified(spark, root).rstrip("/")
-    path = F.url_decode(F.col("path"))
+    path = F.col("path")
     rel = F.when(path.startswith(base), F.substring(path, len(base) + 1, 1 << 30)).otherwise(path)
     return files.where(F.col("length") > 0).select(rel.alias("path"), F.col("length").cast("bigint"))
 

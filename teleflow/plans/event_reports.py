@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from teleflow.functions.fields import clean_label, nfc, normalize_host
 from teleflow.functions.phones import number_prefix, record_bytes, sum0
+from teleflow.functions.times import utc_date, utc_hour, utc_hour_start
 from teleflow.operators.dedup import first_arrival
 from teleflow.operators.graph import bipartite_components
 from teleflow.operators.ordering import sequence_within_groups
@@ -133,13 +134,13 @@ def _count_as(name: str):
 def hourly_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, active phones and bytes per UTC hour of event time."""
     events = distinct_events(spark, tables_dir, ("event_ts", "phone", "up_flow", "down_flow"))
-    events = events.withColumn("hour_start", F.date_trunc("hour", "event_ts"))
+    events = events.withColumn("hour_start", utc_hour_start("event_ts"))
     return events.groupBy("hour_start").agg(*_traffic_aggs())
 
 
 def daily_phone_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each phone's records and counters per UTC day of event time."""
-    events = _phone_events(spark, tables_dir, ("event_ts", *("up_packets", "up_flow", "down_packets", "down_flow"))).withColumn("day", F.to_date("event_ts"))
+    events = _phone_events(spark, tables_dir, ("event_ts", *("up_packets", "up_flow", "down_packets", "down_flow"))).withColumn("day", utc_date("event_ts"))
     return events.groupBy("phone", "day").agg(
         _count_as("events"), sum0("up_packets"), sum0("up_flow"), sum0("down_packets"), sum0("down_flow")
     )
@@ -149,7 +150,7 @@ def network_daily_traffic_report(spark: SparkSession, tables_dir: str) -> DataFr
     """Records, phones and bytes per network generation and UTC day."""
     events = distinct_events(spark, tables_dir, ("event_ts", "phone", "up_flow", "down_flow"))
     events = with_prefix_info(spark, tables_dir, events, "network")
-    events = events.withColumn("day", F.to_date("event_ts"))
+    events = events.withColumn("day", utc_date("event_ts"))
     return events.groupBy("network", "day").agg(*_traffic_aggs())
 
 
@@ -159,7 +160,7 @@ def phone_activity_summary_report(spark: SparkSession, tables_dir: str) -> DataF
     return events.groupBy("phone").agg(
         F.min("event_ts").alias("first_seen"),
         F.max("event_ts").alias("last_seen"),
-        F.count_distinct(F.to_date("event_ts")).cast("int").alias("active_days"),
+        F.count_distinct(utc_date("event_ts")).cast("int").alias("active_days"),
         F.count_distinct("mac").alias("devices"),
         F.count_distinct("ip").alias("ips"),
         _count_as("events"),
@@ -185,7 +186,7 @@ def ingest_lag_by_hour_report(spark: SparkSession, tables_dir: str, late_seconds
     """Arrivals, late arrivals, largest lag and redeliveries per UTC hour of event time."""
     events = tables.flow_events(spark, tables_dir)
     lag = (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
-    rows = events.select(F.date_trunc("hour", "event_ts").alias("hour_start"), "event_id", lag.alias("lag"))
+    rows = events.select(utc_hour_start("event_ts").alias("hour_start"), "event_id", lag.alias("lag"))
     per_hour = rows.groupBy("hour_start").agg(
         _count_as("arrivals"),
         F.count_if(F.col("lag") > late_seconds).alias("late_arrivals"),
@@ -238,7 +239,7 @@ def host_error_rates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_phones_per_day_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phones seen for the first time per UTC day, and phones active that day."""
-    phone_days = _phone_events(spark, tables_dir, ("event_ts",)).select("phone", F.to_date("event_ts").alias("day")).distinct()
+    phone_days = _phone_events(spark, tables_dir, ("event_ts",)).select("phone", utc_date("event_ts").alias("day")).distinct()
     firsts = phone_days.groupBy("phone").agg(F.min("day").alias("day")).groupBy("day").agg(_count_as("new_phones"))
     active = phone_days.groupBy("day").agg(_count_as("active_phones"))
     return firsts.join(active, "day").select("day", "new_phones", "active_phones")
@@ -247,7 +248,7 @@ def new_phones_per_day_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def phone_busy_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each phone's hour of day (UTC) with most bytes, smallest hour on ties."""
     events = _phone_events(spark, tables_dir, ("event_ts", "up_flow", "down_flow"))
-    per_hour = events.groupBy("phone", F.hour("event_ts").alias("hour")).agg(F.sum(record_bytes()).alias("bytes"))
+    per_hour = events.groupBy("phone", utc_hour("event_ts").alias("hour")).agg(F.sum(record_bytes()).alias("bytes"))
     best = per_hour.groupBy("phone").agg(
         F.max(F.struct(F.col("bytes"), (-F.col("hour")).alias("neg_hour"))).alias("_best"),
         F.sum("bytes").alias("total_bytes"),
@@ -263,7 +264,7 @@ def phone_busy_hour_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_anomaly_phones_report(spark: SparkSession, tables_dir: str, min_days: int = 3, sigmas: float = 2.0) -> DataFrame:
     """Phone-days with bytes above the phone's daily mean plus ``sigmas`` population deviations."""
     events = _phone_events(spark, tables_dir, ("event_ts", "up_flow", "down_flow"))
-    daily = events.groupBy("phone", F.to_date("event_ts").alias("day")).agg(F.sum(record_bytes()).alias("bytes"))
+    daily = events.groupBy("phone", utc_date("event_ts").alias("day")).agg(F.sum(record_bytes()).alias("bytes"))
     stats = daily.groupBy("phone").agg(
         F.count(F.lit(1)).alias("_days"),
         F.avg("bytes").alias("mean_bytes"),

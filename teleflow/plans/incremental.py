@@ -10,14 +10,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teleflow.operators.parse import LOG_LAYOUT, TOTALS_ORDER, parse_flow_log, with_validation
+from teleflow.operators.parse import LOG_LAYOUT, TOTALS_ORDER, with_validation
 from teleflow.sources import versioned
-from teleflow.sources.fs import exists, list_dirs, list_data_files, qualified, write_marker
+from teleflow.sources.fs import exists, list_data_files, list_dirs, qualified, swap_in, write_marker
 from teleflow.sources.landing import read_numbered_lines
 
 LOG_COLUMNS = ("file_path", "line_no", "phone", "up_packets", "up_flow", "down_packets", "down_flow")
@@ -104,30 +105,22 @@ def overwrite_day(spark: SparkSession, table: str, landing_root: str, day: str,
     """Rebuild partition ``day=<day>`` of the typed log ``table`` from the landing
     files of that day, leaving every other day untouched.
 
-    Dynamic partition overwrite replaces only the partitions present in the
-    new rows; the new files are fully written in a staging folder before the
-    old partition is swapped out at commit.  Invalid lines of the day go to
+    The new day is written completely beside the table's partitions, hidden
+    from readers, and only then takes the place of the old one.  So a failed
+    write leaves the old day readable, and a day without files or without
+    valid lines becomes empty.  Invalid lines of the day go to
     ``quarantine/day=<day>``.
     """
     files = day_files(spark, landing_root, day)
-    if not files:
-        # No landing file for the day: the day becomes empty.  Dynamic
-        # overwrite cannot express that (it only replaces partitions that
-        # receive rows), so the one partition folder is overwritten with an
-        # empty file that carries the schema.
-        empty = spark.createDataFrame([], "file_path string, line_no bigint, phone string, up_packets int, "
-                                      "up_flow int, down_packets int, down_flow int")
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{table}/day={day}")
-        return
-    valid, rejects = _split_checked(read_numbered_lines(spark, landing_root, files=files))
+    if files:
+        lines = read_numbered_lines(spark, landing_root, files=files)
+    else:
+        lines = spark.createDataFrame([], "file_path string, line_no bigint, line string")
+    valid, rejects = _split_checked(lines)
+    staged = f"{table}/.new-day-{day}-{uuid.uuid4().hex[:12]}"
+    valid.write.parquet(staged)
     rejects.write.mode("overwrite").parquet(f"{quarantine}/day={day}")
-    rows = valid.withColumn("day", F.lit(day).cast("date"))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(table)
-    )
+    swap_in(spark, staged, f"{table}/day={day}")
 
 
 def read_day_table(spark: SparkSession, table: str) -> DataFrame:
@@ -203,6 +196,7 @@ def merge_additive(
         "overwrite"
     ).parquet(f"{path}/batches")
     write_marker(spark, f"{path}/_SUCCESS")
+    versioned.retire_before(spark, root, number)
     return number
 
 

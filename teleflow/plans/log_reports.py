@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from teleflow.functions.fields import canonical_phone, split_fields
 from teleflow.functions.routing import hash_bucket, prefix_bucket
+from teleflow.functions.times import utc_date
 from teleflow.operators.aggregate import flow_totals
 from teleflow.operators.custom import flat_map_rows, fold_groups
 from teleflow.operators.ordering import DEFAULT_RANK_ORDER, rank_rows
@@ -197,7 +198,7 @@ def late_log_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         _report_ts(split_fields("line")).alias("report_ts"),
         F.to_date(F.regexp_extract("file_path", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias("file_date"),
     )
-    late = checked.where(F.col("report_ts").isNotNull() & (F.to_date("report_ts") < F.col("file_date")))
+    late = checked.where(F.col("report_ts").isNotNull() & (utc_date("report_ts") < F.col("file_date")))
     hours = (F.unix_micros(F.to_timestamp("file_date")) - F.unix_micros("report_ts")) / F.lit(3_600_000_000.0)
     return late.withColumn("lateness_hours", hours.cast("double"))
 

@@ -7,6 +7,8 @@ Spark readers and writers.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -36,14 +38,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the direct files of ``path`` (empty when it does not exist)."""
-    fs, jpath = _jvm_path(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isFile())
-
-
 def refuse_existing(spark: SparkSession, path: str) -> None:
     """Raise when an output folder already exists (outputs are never merged)."""
     if exists(spark, path):
@@ -75,9 +69,35 @@ def list_data_files(spark: SparkSession, root: str) -> list[tuple[str, int]]:
     return sorted(found)
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, jpath = _jvm_path(spark, path)
-    fs.mkdirs(jpath)
+def set_aside(spark: SparkSession, path: str) -> str:
+    """Rename the folder ``path`` so that Spark's readers skip it, and return its new name.
+
+    Its data stays for the storage owner to remove.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    hidden = f"{parent}/.replaced-{name}-{uuid.uuid4().hex[:12]}"
+    _rename(spark, path, hidden)
+    return hidden
+
+
+def swap_in(spark: SparkSession, new: str, target: str) -> None:
+    """Put the complete folder ``new`` in the place of ``target``, which is set aside.
+
+    If the new folder can't take the place, the old one returns to it.
+    """
+    old = set_aside(spark, target) if exists(spark, target) else None
+    try:
+        _rename(spark, new, target)
+    except Exception:
+        if old:
+            _rename(spark, old, target)
+        raise
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    fs, path = _jvm_path(spark, source)
+    if not fs.rename(path, _jvm_path(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
 
 
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:

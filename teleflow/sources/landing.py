@@ -27,11 +27,15 @@ def read_lines(spark: SparkSession, path: str | list[str], recursive: bool = Tru
     return reader.text(path if isinstance(path, str) else list(path))
 
 
+def readable_path(escaped: F.Column) -> F.Column:
+    """A file's path without escapes; only ``%`` starts one there, and a ``+`` is itself."""
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
 def _relative_path(spark: SparkSession, root: str) -> F.Column:
     root_uri = qualified(spark, root).rstrip("/")
-    full = F.url_decode(F.col("_metadata.file_path"))
-    decoded_root = root_uri
-    return F.when(full.startswith(decoded_root), F.substring(full, len(decoded_root) + 1, 1 << 30)).otherwise(full)
+    full = readable_path(F.col("_metadata.file_path"))
+    return F.when(full.startswith(root_uri), F.substring(full, len(root_uri) + 1, 1 << 30)).otherwise(full)
 
 
 def read_lines_with_source(

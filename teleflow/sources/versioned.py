@@ -7,15 +7,15 @@ new one is complete - and a failed or stopped write leaves the previous
 version readable.  Writing version N again (a rerun) overwrites the
 incomplete or identical folder, which makes every step repeatable.
 
-Older versions are kept: nothing here deletes data it did not write in the
-same call.  A retention policy is left to the storage owner.
+Once a new version is complete, older ones are renamed so that readers of the
+root skip them.  Nothing is deleted; that is left to the storage owner.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from teleflow.sources.fs import exists, list_dirs
+from teleflow.sources.fs import exists, list_dirs, set_aside
 
 _PREFIX = "v="
 
@@ -57,15 +57,23 @@ def write_version(df: DataFrame, root: str, version: int, partition_by: tuple[st
     return path
 
 
+def retire_before(spark: SparkSession, root: str, version: int) -> None:
+    """Hide all committed versions older than ``version`` from readers of ``root``."""
+    for number in committed_versions(spark, root):
+        if number < version:
+            set_aside(spark, version_path(root, number))
+
+
 def replace(spark: SparkSession, root: str, transform) -> DataFrame:
     """Replace the current version with ``transform(current)`` and return the new table.
 
-    The new version is written completely before it becomes current, and the
-    old version is never overwritten, so reading from it while writing is safe.
+    The new version is written completely before it becomes current, so reading
+    from the old one while writing is safe.  Only then is the old one hidden.
     """
     current = current_version(spark, root)
     if current is None:
         raise FileNotFoundError(f"no committed version under {root}")
     new = transform(read_version(spark, root, current))
     write_version(new, root, current + 1)
+    retire_before(spark, root, current + 1)
     return read_version(spark, root, current + 1)

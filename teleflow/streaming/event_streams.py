@@ -4,8 +4,7 @@ The stream is a folder where event files land (any Spark file source; the
 schema is that of ``flow_events``).  Every query keeps its progress in a
 checkpoint folder and can be stopped and restarted at any point:
 
-* :func:`start_event_dedup` appends each record once (deduplicated within a
-  watermark on arrival time) to a Parquet table;
+* :func:`start_event_dedup` appends each record once to a Parquet table;
 * :func:`start_late_arrivals` appends an alert for every late copy;
 * :func:`start_merged_aggregate` keeps a cumulative table (per phone, per
   hour and phone, per carrier and phone, ...) up to date: each micro-batch
@@ -14,10 +13,8 @@ checkpoint folder and can be stopped and restarted at any point:
 * :func:`start_windowed_traffic` and :func:`start_phone_sessions` emit closed
   event-time windows and sessions once the watermark passes them.
 
-Redeliveries arrive within minutes of the first copy, so deduplication needs
-state for one ``DEDUP_DELAY`` of arrival time only; late records (up to days
-after their event time) still count in the cumulative tables, which are keyed
-by event time but need no event-time watermark.
+The deduplicated and the cumulative tables use no watermark: records count
+exactly once however late they or their copies arrive.
 """
 
 from __future__ import annotations
@@ -30,21 +27,50 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from teleflow.functions.phones import number_prefix, record_bytes
+from teleflow.operators.dedup import first_arrival
+from teleflow.sources.fs import exists
 
-DEDUP_DELAY = "1 hour"
+# Files count as new by name alone; by default Spark skips those a week older than the newest.
+ANY_FILE_AGE = "36500d"
 
 
 def event_stream(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Events landing as Parquet files under ``folder`` (recursively), as a stream."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = reader.option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
 
 
-def dedup_within_arrival_watermark(events: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each ``event_id`` once, keeping state only for ``delay`` of arrival time."""
-    return events.withWatermark("ingest_ts", delay).dropDuplicatesWithinWatermark(["event_id"])
+def for_new_records(
+    events: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, once: bool
+) -> StreamingQuery:
+    """Call ``handle(records, batch_id)`` with the records of each micro-batch that no earlier one brought.
+
+    The ids of every batch are stored beside the query's progress, and each
+    batch is compared with the stored ids of its own id range.  Ids grow with
+    time, so that range reaches back only as far as the batch's oldest record,
+    and Parquet statistics skip the rest.  However late a copy or a record
+    arrives, it counts exactly once, also when a batch is repeated.
+    """
+    store = f"{checkpoint.rstrip('/')}/event-ids"
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        arrived = first_arrival(batch).persist()
+        records = arrived
+        low, high = arrived.agg(F.min("event_id"), F.max("event_id")).first()
+        if low is not None and exists(spark, store):
+            stored = spark.read.schema("event_id bigint, batch bigint").parquet(store)
+            earlier = stored.where((F.col("batch") < batch_id) & F.col("event_id").between(low, high))
+            records = arrived.join(earlier, "event_id", "left_anti")
+        handle(records, batch_id)
+        ids = records.select("event_id").sortWithinPartitions("event_id")
+        ids.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+        arrived.unpersist()
+
+    return _available_now(events.writeStream.foreachBatch(load), checkpoint, once).start()
 
 
 def _available_now(writer, checkpoint: str, once: bool):
@@ -53,9 +79,17 @@ def _available_now(writer, checkpoint: str, once: bool):
 
 
 def start_event_dedup(events: DataFrame, out: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Append each traffic record once to the Parquet table ``out``."""
-    deduped = dedup_within_arrival_watermark(events)
-    return _available_now(deduped.writeStream.format("parquet").outputMode("append"), checkpoint, once).start(out)
+    """Add each traffic record once to the Parquet table ``out``, one folder for each micro-batch."""
+
+    def write(records: DataFrame, batch_id: int) -> None:
+        records.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    return for_new_records(events, write, checkpoint, once)
+
+
+def read_records(spark: SparkSession, out: str) -> DataFrame:
+    """The table written by :func:`start_event_dedup`."""
+    return spark.read.parquet(out).drop("batch")
 
 
 def start_late_arrivals(
@@ -86,20 +120,16 @@ def start_merged_aggregate(
     ``table_root/batch=N``; a batch repeated after a failure overwrites its
     own folder, so it is never counted twice.  Writing costs one pass over
     the batch, never a rewrite of the table; :func:`read_merged` adds the
-    partial sums up per key, and :func:`compact_merged` folds them into one
-    base folder when many batches have piled up.
+    partial sums up per key.
     """
-    deduped = dedup_within_arrival_watermark(events)
-    if enrich is not None:
-        deduped = enrich(deduped)
 
-    def write_partials(batch: DataFrame, batch_id: int) -> None:
-        columns = values()
-        summed = batch.groupBy(*keys(batch)).agg(*[expr.alias(name) for name, expr in columns.items()])
+    def write_partials(records: DataFrame, batch_id: int) -> None:
+        if enrich is not None:
+            records = enrich(records)
+        summed = records.groupBy(*keys(records)).agg(*[total.alias(name) for name, total in values().items()])
         summed.write.mode("overwrite").parquet(f"{table_root}/batch={batch_id}")
 
-    writer = deduped.writeStream.foreachBatch(write_partials)
-    return _available_now(writer, checkpoint, once).start()
+    return for_new_records(events, write_partials, checkpoint, once)
 
 
 def read_merged(spark: SparkSession, table_root: str, keys: list[str], values: list[str]) -> DataFrame:
@@ -108,11 +138,6 @@ def read_merged(spark: SparkSession, table_root: str, keys: list[str], values: l
     return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in values])
 
 
-def compact_merged(spark: SparkSession, table_root: str, target: str, keys: list[str], values: list[str]) -> None:
-    """Write the current cumulative state of ``table_root`` as one table at ``target``."""
-    read_merged(spark, table_root, keys, values).write.mode("errorifexists").parquet(target)
-
-
 def count_and_flows() -> dict[str, F.Column]:
     """Summable columns of the per-phone cumulative tables: records and the four counters."""
     return {

@@ -17,7 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from teleflow.operators.parse import LOG_LAYOUT, with_validation
 from teleflow.plans.incremental import LOG_COLUMNS
 from teleflow.sources.fs import qualified
-from teleflow.sources.landing import number_lines
+from teleflow.sources.landing import number_lines, readable_path
+
+# Files count as new by name alone; by default Spark skips those a week older than the newest.
+ANY_FILE_AGE = "36500d"
 
 
 def start_landing_ingest(
@@ -31,10 +34,11 @@ def start_landing_ingest(
 ) -> StreamingQuery:
     """Load every file landing under ``landing_root`` (subfolders included)."""
     reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
+    reader = reader.option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     base = qualified(spark, landing_root).rstrip("/")
-    full = F.url_decode(F.col("_metadata.file_path"))
+    full = readable_path(F.col("_metadata.file_path"))
     lines = reader.text(landing_root).select(
         F.when(full.startswith(base), F.substring(full, len(base) + 1, 1 << 30)).otherwise(full).alias("file_path"),
         F.col("_metadata.file_block_start").alias("_split_start"),

@@ -120,6 +120,19 @@ def test_replace_reads_its_own_input_and_repeats(spark, workdir):
     first = sorted(r.event_id for r in incremental.replace_dataset(spark, root, even).collect())
     again = sorted(r.event_id for r in incremental.replace_dataset(spark, root, even).collect())
     assert first == again == [0, 2, 4, 6, 8]
+    # Readers of the whole folder see the newest version only, also after a failed replacement.
+    with pytest.raises(Exception):
+        incremental.replace_dataset(spark, root, lambda df: df.select(F.raise_error(F.lit("stopped")).alias("event_id")))
+    assert sorted(r.event_id for r in versioned.read_version(spark, root).collect()) == first
+    assert [n for n in os.listdir(root) if n.startswith("v=") and os.path.exists(f"{root}/{n}/_SUCCESS")] == ["v=00000003"]
+
+
+def test_file_names_keep_their_characters(spark, workdir):
+    names = ("/a+b.log", "/a b.log", "/e%20f.log")
+    root = write_tree(f"{workdir}/in", {name: b"x\ny\n" for name in names})
+    assert sorted(r.path for r in datasets.file_inventory(spark, root).collect()) == sorted(names)
+    lines = {(r.file_path, r.line_no, r.line) for r in read_numbered_lines(spark, root).collect()}
+    assert lines == {(name, n, line) for name in names for n, line in ((1, "x"), (2, "y"))}
 
 
 def test_ingest_resumes_after_a_stop_without_duplicates(spark, workdir):
@@ -153,6 +166,25 @@ def test_day_overwrite_replaces_only_that_day(spark, workdir):
         assert rows.where("day = DATE'2026-03-05'").count() == len(GOLDEN)
 
 
+@pytest.mark.parametrize("files", [{"/dt=2026-03-05/a.log": b"bad\n"}, {"/dt=2026-03-04/a.log": GOLDEN_BYTES}])
+def test_day_without_valid_lines_becomes_empty(spark, workdir, files):
+    table = f"{workdir}/table"
+    for landing, landed in (("old", {"/dt=2026-03-05/a.log": GOLDEN_BYTES}), ("new", files)):
+        write_tree(f"{workdir}/{landing}", landed)
+        incremental.overwrite_day(spark, table, f"{workdir}/{landing}", "2026-03-05", f"{workdir}/q")
+    assert incremental.read_day_table(spark, table).count() == 0
+
+
+def test_failed_day_overwrite_keeps_the_old_day(spark, workdir, monkeypatch):
+    landing, table = write_tree(f"{workdir}/l", {"/dt=2026-03-05/a.log": GOLDEN_BYTES}), f"{workdir}/table"
+    incremental.overwrite_day(spark, table, landing, "2026-03-05", f"{workdir}/q")
+    stopped = spark.range(1).select(F.raise_error(F.lit("stopped")).alias("file_path"))
+    monkeypatch.setattr(incremental, "_split_checked", lambda lines: (stopped, stopped))
+    with pytest.raises(Exception):
+        incremental.overwrite_day(spark, table, landing, "2026-03-05", f"{workdir}/q")
+    assert incremental.read_day_table(spark, table).count() == len(GOLDEN)
+
+
 def test_merge_totals_adds_once_per_batch_and_fails_on_overflow(spark, workdir):
     schema = "phone string, up_packets bigint, down_packets bigint, up_flow bigint, down_flow bigint"
     root = f"{workdir}/cum"

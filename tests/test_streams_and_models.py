@@ -2,10 +2,14 @@
 the learned reports on small built tables."""
 
 import datetime as dt
+import os
+import time
+
+import pytest
 
 from pyspark.sql import functions as F
 
-from teleflow.plans import models
+from teleflow.plans import event_reports, models
 from teleflow.sources import tables
 from teleflow.streaming import event_streams as es
 from teleflow.streaming.landing_stream import read_loaded, start_landing_ingest
@@ -33,9 +37,9 @@ SLICES = [
 ]
 
 
-def feed(spark, workdir, start):
+def feed(spark, workdir, start, slices=SLICES):
     watched, checkpoint = f"{workdir}/watched", f"{workdir}/ckpt"
-    for i, rows in enumerate(SLICES):
+    for i, rows in enumerate(slices):
         spark.createDataFrame(rows, EVENT_SCHEMA).write.parquet(f"{watched}/slice={i}")
         stream = es.event_stream(spark, watched, spark.createDataFrame([], EVENT_SCHEMA).schema)
         start(stream, checkpoint).awaitTermination()
@@ -44,7 +48,23 @@ def feed(spark, workdir, start):
 def test_stream_dedup_appends_each_record_once_across_restarts(spark, workdir):
     out = f"{workdir}/dedup"
     feed(spark, workdir, lambda s, c: es.start_event_dedup(s, out, c))
-    assert sorted(r.event_id for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4, 5, 6]
+    assert sorted(r.event_id for r in es.read_records(spark, out).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_records_and_copies_days_late_count_once(spark, workdir):
+    day = 24 * 60
+    slices = [
+        [event(1, 0, 1, "p1"), event(9, 5 * day, 1, "p1")],
+        # Delivered after records of later arrival: a new record and a copy of the first.
+        [event(2, 1, 1, "p2"), event(1, 0, 30, "p1")],
+        [event(9, 5 * day, 3 * day, "p1"), event(3, 2, 1, "p3")],
+    ]
+    out, root = f"{workdir}/records", f"{workdir}/totals"
+    feed(spark, f"{workdir}/a", lambda s, c: es.start_event_dedup(s, out, c), slices)
+    assert sorted(r.event_id for r in es.read_records(spark, out).collect()) == [1, 2, 3, 9]
+    feed(spark, f"{workdir}/b", lambda s, c: es.start_merged_aggregate(s, root, c, lambda b: ["phone"], es.count_and_flows), slices)
+    totals = es.read_merged(spark, root, ["phone"], ["events"]).collect()
+    assert {r.phone: r.events for r in totals} == {"p1": 2, "p2": 1, "p3": 1}
 
 
 def test_stream_totals_count_each_record_once(spark, workdir):
@@ -60,16 +80,45 @@ def test_stream_late_alerts(spark, workdir):
     assert [(r.event_id, r.lag_seconds) for r in spark.read.parquet(out).collect()] == [(6, 72000.0)]
 
 
-def test_stream_sessions_and_windows_emit_closed_groups(spark, workdir):
+# The later records close what came before; the last one stays open.
+CLOSING = [
+    [event(1, 0, 1, "p1"), event(2, 10, 1, "p1"), event(3, 5, 1, "p2")],
+    [event(4, 300, 1, "p9")],
+    [event(5, 600, 1, "p9")],
+]
+
+
+def minute(n):
+    return T0 + dt.timedelta(minutes=n)
+
+
+def test_stream_sessions_close_after_silence(spark, workdir):
     out = f"{workdir}/sessions"
-    feed(spark, workdir, lambda s, c: es.start_phone_sessions(s, out, c))
-    sessions = spark.read.parquet(out).collect()
-    assert all(r.events >= 1 and r.session_start <= r.session_end for r in sessions)
-    prefixes = spark.createDataFrame([("p1x", "c1")], "prefix string, carrier string")
-    windows = f"{workdir}/windows"
-    feed(spark, f"{workdir}/w", lambda s, c: es.start_windowed_traffic(s, prefixes, windows, c))
-    rows = spark.read.parquet(windows).collect()
-    assert rows and all((r.window_end - r.window_start) == dt.timedelta(minutes=5) for r in rows)
+    feed(spark, workdir, lambda s, c: es.start_phone_sessions(s, out, c), CLOSING)
+    got = spark.read.parquet(out).select("phone", "session_start", "session_end", "events", "bytes").collect()
+    assert sorted(map(tuple, got)) == [
+        ("p1", minute(0), minute(10), 2, 60), ("p2", minute(5), minute(5), 1, 30), ("p9", minute(300), minute(300), 1, 30)
+    ]
+
+
+def test_stream_windows_close_after_the_watermark(spark, workdir):
+    prefixes = spark.createDataFrame([("130", "c1")], "prefix string, carrier string")
+    out = f"{workdir}/windows"
+    feed(spark, workdir, lambda s, c: es.start_windowed_traffic(s, prefixes, out, c), CLOSING)
+    got = spark.read.parquet(out).select("window_start", "window_end", "carrier", "events", "up_flow", "down_flow").collect()
+    assert sorted(map(tuple, got)) == [(minute(n), minute(n + 5), "unknown", 1, 10, 20) for n in (0, 5, 10, 300)]
+
+
+def test_landing_stream_loads_files_with_old_times(spark, workdir):
+    root, target, quarantine, checkpoint = (f"{workdir}/{n}" for n in ("land", "t", "q", "c"))
+    data = "".join(line + "\n" for line in GOLDEN).encode()
+    for day, name in enumerate(("a+b.log", "a b.log")):
+        write_tree(root, {f"/{name}": data})
+        age = day * 30 * 86_400
+        os.utime(f"{root}/{name}", (time.time() - age, time.time() - age))
+        start_landing_ingest(spark, root, target, quarantine, checkpoint).awaitTermination()
+    rows = read_loaded(spark, target).groupBy("file_path").count().collect()
+    assert {tuple(r) for r in rows} == {("/a+b.log", len(GOLDEN)), ("/a b.log", len(GOLDEN))}
 
 
 def test_landing_stream_loads_each_file_once(spark, workdir):
@@ -96,6 +145,29 @@ def build_tables(spark, workdir, rows):
     return tables_dir
 
 
+def test_days_and_hours_are_utc_in_every_session_zone(spark, workdir):
+    rows = [event(i, 25 * i, 1, "13000000001") for i in range(200)]
+    tables_dir = build_tables(spark, workdir, rows)
+    reports = (
+        event_reports.daily_phone_usage_report, event_reports.hourly_traffic_report, event_reports.phone_busy_hour_report
+    )
+    zone, got = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for name in ("UTC", "Asia/Shanghai", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            got.append([sorted(map(tuple, report(spark, tables_dir).collect())) for report in reports])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got[0][0] and got[0] == got[1] == got[2]
+
+
+@pytest.mark.parametrize(
+    "report", [models.hourly_traffic_forecast_report, models.phone_usage_segments_report, models.phone_anomaly_model_report]
+)
+def test_learned_reports_of_no_events_are_empty(spark, workdir, report):
+    assert report(spark, build_tables(spark, workdir, [])).collect() == []
+
+
 def test_forecast_continues_a_linear_trend(spark, workdir):
     rows = []
     eid = 0
