@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from teleflow.functions.routing import hash_bucket
+from teleflow.operators.graph import connected_components
 from teleflow.operators.custom import flat_map_rows, fold_groups
 from teleflow.operators.dedup import first_arrival
 from teleflow.operators.graph import bipartite_components
@@ -157,3 +158,9 @@ def test_row_and_group_functions(spark):
 
     got = {r.k: (r.n, r.top) for r in fold_groups(df.repartition(7), ["k"], fold, merge, "k string, n bigint, top int").collect()}
     assert got == {"a": (100, 5), "b": (50, 2), None: (50, 3)}
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    rows = connected_components(links).collect()
+    assert len(rows) == 1001 and {r.component for r in rows} == {0}
