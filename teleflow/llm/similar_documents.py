@@ -31,7 +31,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from teleflow.llm.common import documents, stage_table
@@ -348,8 +348,17 @@ def _open_lists(members: DataFrame, parts: DataFrame) -> DataFrame:
     return stage_table(named.join(spread.select("list"), "list", "left_semi"), "open-lists")
 
 
+def _can_be_similar(size: Column, place: Column, other_size: Column, other_place: Column) -> Column:
+    """Whether two members of a list reach the threshold if the list's shingle is the first that they share."""
+    most = F.least(size - place, other_size - other_place)
+    return (100 + THRESHOLD) * most >= THRESHOLD * (size + other_size)
+
+
 def _next_apart(open_lists: DataFrame, meeting: int) -> DataFrame:
-    """Each member of an open list with the next ones in a few shuffled orders, if of other components."""
+    """Each member of an open list with the next ones in a few shuffled orders.
+
+    Only pairs of different components that can be similar are returned.
+    """
     met = []
     for turn in range(NEIGHBOURS):
         order = Window.partitionBy("list").orderBy(F.xxhash64(F.lit(meeting), F.lit(turn), "node"), "node")
@@ -358,16 +367,19 @@ def _next_apart(open_lists: DataFrame, meeting: int) -> DataFrame:
             F.lead("node").over(order).alias("y"),
             "part",
             F.lead("part").over(order).alias("other"),
+            _can_be_similar(
+                F.col("size"), F.col("place"), F.lead("size").over(order), F.lead("place").over(order)
+            ).alias("close"),
         )
-        met.append(pair.where("part <> other").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
+        pair = pair.where("part <> other AND close")
+        met.append(pair.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
     return reduce(DataFrame.union, met)
 
 
 def _all_apart(open_lists: DataFrame) -> DataFrame:
     """All pairs of members of a list that are of different components and can be similar."""
     others = open_lists.toDF(*[c if c == "list" else f"other_{c}" for c in open_lists.columns])
-    most = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    close = (100 + THRESHOLD) * most >= THRESHOLD * (F.col("size") + F.col("other_size"))
+    close = _can_be_similar(*map(F.col, ("size", "place", "other_size", "other_place")))
     pairs = open_lists.join(others, "list").where((F.col("part") < F.col("other_part")) & close)
     return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
 
