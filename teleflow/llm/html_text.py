@@ -40,8 +40,13 @@ CLOSES = {tag: frozenset(names.split()) for tag, names in CLOSES.items()}
 CONTAINERS = frozenset("ul ol dl table body html div section article main".split())
 
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+# Attributes up to a closing slash; a slash that ends an unquoted value belongs to the value.
+_ATTRIBUTES_TO_SLASH = r"""(?:[^>"'=/]++|/(?!>)|=\s*+[^\s>"']++|=|"[^"]*+"|'[^']*+')*+"""
+# A longer name, as in <video-player>, is another element.
+_NAME_END = r"(?=[ \t\n\f\r/>])"
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN_TAGS})\b{_ATTRIBUTES}>(?:.*?</\1\s*>|.*\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math){_NAME_END}{_ATTRIBUTES_TO_SLASH}/>"
+    rf"|<({HIDDEN_TAGS}){_NAME_END}{_ATTRIBUTES}>(?:.*?</\1\s*>|.*\Z)"
     rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )

@@ -23,6 +23,19 @@ def test_page_text(spark):
     assert found[0]["n_chars"] == len(text)
 
 
+def test_hidden_elements_end_where_they_should():
+    def texts(markup):
+        return [text for text, _, _ in html_text.page_blocks(f"<p>one</p>{markup}<p>two</p><p>three</p>")]
+
+    for markup in (
+        "<video-player src='a'>", "<svg-icon></svg-icon>", "<button-group>", '<svg class="i"/>', "<svg/>", "<MATH a=b />"
+    ):
+        assert texts(markup) == ["one", "two", "three"], markup
+    for markup in ("<svg a='/'><text>x</text></svg>", "<svg a=b/>x</svg>", "<video\nsrc=a>x</video>", "<button>x</button>"):
+        assert texts(markup) == ["one", "two", "three"], markup
+    assert texts("<script>") == ["one"]
+
+
 def test_page_model_on_pages_it_has_not_seen():
     model, right, total = html_text.page_model(), 0, 0
     for page in labelled_pages(200, seed=99):
