@@ -424,10 +424,17 @@ def similar_documents_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """``docs`` with one document of each group of similar ones: that with the smallest id.
+    """``docs`` with one row of each group of similar documents: that with the smallest ``doc_id``.
 
-    All documents without words stay.
+    Rows are told apart by a number of their own, so ids may be null, repeated
+    or shared by different texts.  All documents without words stay.
     """
-    groups = similar_groups(docs)
-    dropped = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    rows = stage_table(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("_group"))
+    members = stage_table(rows.select("_row", "doc_id").join(groups, "_row"), "group-members")
+    # Rows without an id come last.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = members.groupBy("_group").agg(first.alias("first")).select("first._row")
+    dropped = stage_table(members.join(kept, "_row", "left_anti").select("_row"), "dropped-rows")
+    return rows.join(bounded_broadcast(dropped, MOST_FREQUENT), "_row", "left_anti").select(*docs.columns)

@@ -105,6 +105,15 @@ def test_similar_documents(docs, rows, no_docs):
     assert similar_documents.similar_groups(no_docs).count() == 0
 
 
+def test_drop_similar_keeps_one_row_of_each_group(spark):
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(40)) for name in "abcd")
+    rows = [(1, a), (1, a), (1, a + " end"), (None, b), (None, b), (3, c), (2, c), (3, d), (None, d), (4, ""), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter(tuple(row) for row in similar_documents.drop_similar(spark, docs, "").collect())
+    either = kept.pop((1, a), 0) + kept.pop((1, a + " end"), 0)
+    assert either == 1 and kept == Counter([(None, b), (2, c), (3, d), (4, ""), (4, None)])
+
+
 def test_repeated_passages(docs, rows, no_docs):
     texts = [(row[1] or "").encode() for row in rows]
     seen = Counter(t[k : k + 400] for t in texts for k in range(len(t) - 399))
