@@ -112,7 +112,14 @@ def _equal_windows(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
     wanted = open_runs.groupBy("text_id").agg(F.collect_list(F.struct("first", "count", "gram")).alias("runs"))
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
+            # Copies of a text have the same windows, so one of them speaks for all.
+            fresh = []
+            for name in batch["text_id"].to_pylist():
+                fresh.append(name not in seen)
+                seen.add(name)
+            batch = batch.filter(pa.array(fresh, pa.bool_()))
             names, runs = batch["text_id"].to_numpy(), batch["runs"]
             for row, data, offsets in text_groups(batch["text"]):
                 windows = StretchHashes(data).every(DEPTH)
@@ -189,6 +196,11 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     return whole.select("text_id", "first", "count").union(_equal_windows(texts, open_runs))
 
 
+def runs_by_text(texts: DataFrame) -> DataFrame:
+    """The different ``runs`` of each ``text_id``; their number depends on the text's length, not on its copies."""
+    return repeated_windows(texts).groupBy("text_id").agg(F.collect_set(F.struct("first", "count")).alias("runs"))
+
+
 def _covered(data: bytes, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the stretches of ``data`` that the windows of ``runs`` cover."""
     edges = np.zeros(len(data) + 1, dtype=np.int64)
@@ -207,8 +219,7 @@ def without_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
     is an empty one.
     """
     texts = _with_text_id(docs.select(*dict.fromkeys([*keep, "text"])))
-    found = repeated_windows(texts).groupBy("text_id").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
-    marked = texts.join(found, "text_id", "left")
+    marked = texts.join(runs_by_text(texts), "text_id", "left")
     kept = [name for name in keep if name != "text"]
     schema = docs.select(*kept).schema
     for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("rest", "binary")):

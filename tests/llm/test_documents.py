@@ -127,6 +127,18 @@ def test_repeated_passages(docs, rows, no_docs):
     assert repeated_passages.without_repeats(no_docs, ["doc_id"]).count() == 0
 
 
+def test_copies_of_a_text_add_no_runs(spark):
+    text = " ".join(f"word{k}" for k in range(200))
+
+    def runs(copies):
+        rows = [(i, text) for i in range(copies)] + [(-1, text[:900] + " other end")]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        found = repeated_passages.runs_by_text(repeated_passages._with_text_id(docs)).collect()
+        return sorted(len(row["runs"]) for row in found)
+
+    assert runs(2) == runs(40)
+
+
 def test_cut_repeats_keeps_rows_and_columns(spark, docs, rows):
     cut = repeated_passages.cut_repeats(spark, docs, "")
     assert cut.columns == docs.columns and cut.count() == len(rows)
