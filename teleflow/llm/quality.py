@@ -21,7 +21,7 @@ MAX_REPEAT_PERCENT = 30
 # a group whose documents are all alike doesn't reject a slightly different one.
 LEAST_SPREAD = {"symbol_share": 0.015, "word_length": 1.0, "dup_line_share": 0.1}
 FENCE = 4.0
-# Groups with fewer documents take the limits of the whole corpus.
+# Groups with fewer documents take the limits of their language over all sources.
 MIN_GROUP_DOCUMENTS = 50
 
 
@@ -127,12 +127,14 @@ def _adaptive_measures() -> dict[str, Column]:
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
-    """Lowest and highest usual value of each measure per ``lang`` and ``source``.
+    """Lowest and highest usual value of each measure for each ``lang`` and ``source``.
 
     The limits lie ``FENCE`` spreads outside the median, where the spread is
     the distance from the median to the lower quartile (bad documents raise
     high values, so the upper half says less about good ones).
-    The row with ``overall`` true holds the limits of the whole corpus.
+    A group too small for limits of its own takes those of its language.  If
+    the language is small too, the whole corpus widens them but never narrows
+    them, since what is usual in other languages says nothing against a text.
     """
     quartiles = [
         F.percentile_approx(value, F.array(F.lit(0.25), F.lit(0.5)), F.lit(1000)).alias(name)
@@ -140,15 +142,30 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     ]
     sketches = (
         measured.where(~F.col("base_failed"))
-        .groupingSets([["lang", "source"], []], "lang", "source")
-        .agg(F.count(F.lit(1)).alias("n_group"), (F.grouping_id() > 0).alias("overall"), *quartiles)
+        .groupingSets([["lang", "source"], ["lang"], []], "lang", "source")
+        .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("level"), *quartiles)
     )
     limits = []
     for name, least in LEAST_SPREAD.items():
         middle = F.get(name, F.lit(1))
         reach = FENCE * F.greatest(middle - F.get(name, F.lit(0)), F.lit(least))
         limits += [(middle - reach).alias(f"{name}_low"), (middle + reach).alias(f"{name}_high")]
-    return sketches.select("lang", "source", "overall", "n_group", *limits)
+    sketches = stage_table(sketches.select("lang", "source", "level", "n", *limits), "usual-ranges")
+    names = [f"{name}_{end}" for name in LEAST_SPREAD for end in ("low", "high")]
+    own = sketches.where("level = 0").select("lang", "source", F.struct("n", *names).alias("own"))
+    language = sketches.where("level = 1").select(F.col("lang").alias("_lang"), F.struct("n", *names).alias("language"))
+    corpus = sketches.where("level = 3").select(F.struct(*names).alias("corpus"))
+    chosen = []
+    for name in names:
+        wider = F.least if name.endswith("_low") else F.greatest
+        chosen.append(
+            F.when(F.col("own.n") >= MIN_GROUP_DOCUMENTS, F.col(f"own.{name}"))
+            .when(F.col("language.n") >= MIN_GROUP_DOCUMENTS, F.col(f"language.{name}"))
+            .otherwise(wider(f"language.{name}", f"corpus.{name}"))
+            .alias(name)
+        )
+    joined = own.join(language, F.col("lang").eqNullSafe(F.col("_lang"))).join(F.broadcast(corpus), F.lit(True))
+    return stage_table(joined.select("lang", "source", *chosen), "quality-limits")
 
 
 def apply_rules(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -157,7 +174,7 @@ def apply_rules(docs: DataFrame, keep: list[str]) -> DataFrame:
     ``base_failed`` marks texts with under ``MIN_WORDS`` words or with more than
     ``MAX_REPEAT_PERCENT`` percent of their words in repeated windows of
     ``WINDOW_WORDS`` words.  The others are kept if every adaptive measure lies
-    within the limits of their language and source (null is a group of its
+    within the limits for their language and source (null is a group of its
     own).  No row is dropped or merged, repeated rows included.
     """
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
@@ -168,20 +185,12 @@ def apply_rules(docs: DataFrame, keep: list[str]) -> DataFrame:
     measured = stage_table(
         measure(docs).select(*columns, *measures, failed.alias("base_failed")), "quality-measures"
     )
-    limits = adaptive_limits(measured)
-    names = [f"{name}_{end}" for name in LEAST_SPREAD for end in ("low", "high")]
-    groups = limits.where(~F.col("overall") & (F.col("n_group") >= MIN_GROUP_DOCUMENTS)).select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.struct(*names).alias("_own")
-    )
-    whole = limits.where("overall").select(F.struct(*names).alias("_all")).limit(1)
-    judged = (
-        measured.join(
-            groups,
-            F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")),
-            "left",
-        )
-        .join(F.broadcast(whole), F.lit(True), "left")
-        .withColumn("_limits", F.coalesce("_own", "_all"))
+    limits = adaptive_limits(measured).withColumnsRenamed({"lang": "_lang", "source": "_source"})
+    limits = limits.select("_lang", "_source", F.struct(*limits.columns[2:]).alias("_limits"))
+    judged = measured.join(
+        limits,
+        F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")),
+        "left",
     )
     usual = F.lit(True)
     for name, value in _adaptive_measures().items():

@@ -80,6 +80,19 @@ def test_quality_rejects_unusual_symbols(spark):
     assert not verdicts.where("doc_id = 100").first()["kept"]
 
 
+def test_quality_keeps_small_groups_with_long_words(spark):
+    def text(i, word, end=""):
+        return " ".join(f"{word}{i}a{k}{end}" for k in range(30))
+
+    rows = [(i, text(i, "w"), "en", "s") for i in range(300)]
+    long = "x" * 25  # stands for a script with few spaces
+    rows += [(1_000 + i, text(i, long), "th", "s") for i in range(49)]
+    rows += [(2_000 + i, text(i, long), "zh", f"s{i % 3}") for i in range(90)]
+    rows.append((3_000, text(0, long, "###$$$"), "zh", "s0"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert [r["doc_id"] for r in quality.apply_rules(docs, ["doc_id"]).where("NOT kept").collect()] == [3_000]
+
+
 def brute_groups(rows):
     sets = []
     for row in rows:
