@@ -130,24 +130,30 @@ def enumeration_limit(list_length: float) -> int:
 
 
 def document_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``node``, the name of the set (null if empty), of every document."""
+    """``doc_id``, ``row_name``, ``n_shingles`` and ``node``, the name of the set (null if empty), of every document."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(len(s), set_name(s) if len(s) else None) for s in shingle_sets(batch["text"])]
             sizes, nodes = zip(*sets) if sets else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
-                names=["doc_id", "n_shingles", "node"],
+                [batch["doc_id"], batch["row_name"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
+                names=["doc_id", "row_name", "n_shingles", "node"],
             )
 
-    return _texts(docs).mapInArrow(name, "doc_id long, n_shingles long, node long")
+    named = _texts(docs).withColumn("row_name", _row_name())
+    return named.mapInArrow(name, "doc_id long, row_name long, n_shingles long, node long")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
+def _row_name() -> Column:
+    """A number for id and text of a row; ids alone may be null or shared by different texts."""
+    return F.xxhash64("doc_id", "text")
+
+
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, float]:
     """Shingles of many different sets, and the mean length of the list a shingle is in.
 
@@ -302,17 +308,24 @@ def compared_texts(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFr
     A compressed text takes a fraction of the room of its set of hashes, so
     texts are stored and moved, and sets are made again where they are compared.
     """
-    chosen = sets.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
+    chosen = sets.join(nodes, "node").groupBy("node").agg(F.min("row_name").alias("row_name")).select("row_name")
     chosen = bounded_broadcast(stage_table(chosen, "compared-documents"), MOST_FREQUENT)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor().compress
+        seen: set[int] = set()
         for batch in batches:
-            names = pa.array([set_name(s) for s in shingle_sets(batch["text"])], pa.int64())
-            texts = pa.array([pack((text or "").encode()) for text in batch["text"].to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([names, texts], names=["node", "packed"])
-
-    texts = _texts(docs).join(chosen, "doc_id", "left_semi")
+            nodes: dict[int, bytes] = {}
+            for shingles, text in zip(shingle_sets(batch["text"]), batch["text"]):
+                node = set_name(shingles)
+                # Repeated rows have the same name; one text of a node is enough.
+                if node not in seen:
+                    seen.add(node)
+                    nodes[node] = pack((text.as_py() or "").encode())
+            columns = [pa.array(nodes.keys(), pa.int64()), pa.array(nodes.values(), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "packed"])
+
+    texts = _texts(docs).withColumn("row_name", _row_name()).join(chosen, "row_name", "left_semi").select("text")
     return stage_table(texts.mapInArrow(packed, "node long, packed binary"), "compared-texts")
 
 

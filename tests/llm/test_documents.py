@@ -33,8 +33,13 @@ def made_up_rows():
     for i in range(8):
         near[i * 9] = "changed"
         texts.append(" ".join(near))
+    # Only the middle one of these, a row without an id, is similar to both others.
+    ends = text(60).split()
+    middle = [*ends[:20], "changed", *ends[21:]]
+    texts += [" ".join(ends), " ".join([*middle[:40], "changed", *middle[41:]])]
     rows = [(i, t, draw.choice(["en", None]), draw.choice(["s1", "s2", "é", None]), 0, 7, "x") for i, t in enumerate(texts)]
-    return [*rows, rows[0], rows[0], (None, texts[5], "en", "s1", 0, 7, "x")]
+    without_id = [(None, t, "en", "s1", 0, 7, "x") for t in (texts[5], " ".join(middle))]
+    return [*rows, rows[0], rows[0], *without_id]
 
 
 @pytest.fixture(scope="module")
