@@ -211,12 +211,22 @@ def _covered(data: bytes, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(~inside[1:] & inside[:-1])
 
 
-def without_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
+def _whole_characters(data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches widened so that none starts or ends within a UTF-8 character."""
+    inner = np.r_[np.frombuffer(data, np.uint8) & 0xC0 == 0x80, False]
+    inner[0] = False
+    for _ in range(3):
+        starts, ends = starts - inner[starts], ends + inner[ends]
+    return starts, ends
+
+
+def without_repeats(docs: DataFrame, keep: list[str], whole_characters: bool = False) -> DataFrame:
     """Columns ``keep`` of ``docs`` with the bytes left of each text and what was removed.
 
     Every byte in a window of ``DEPTH`` bytes that also starts elsewhere is
-    removed from all its places.  Texts shorter than that stay, and a null text
-    is an empty one.
+    removed from all its places, and with ``whole_characters`` also the rest of
+    a character that is removed in part.  Texts shorter than that stay, and a
+    null text is an empty one.
     """
     texts = _with_text_id(docs.select(*dict.fromkeys([*keep, "text"])))
     marked = texts.join(runs_by_text(texts), "text_id", "left")
@@ -233,6 +243,8 @@ def without_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
                 size, spans = len(data), 0
                 if runs.is_valid:
                     starts, ends = _covered(data, runs.values)
+                    if whole_characters:
+                        starts, ends = _whole_characters(data, starts, ends)
                     spans = len(starts)
                     bounds = zip([0, *ends.tolist()], [*starts.tolist(), size])
                     data = b"".join([data[low:high] for low, high in bounds])
@@ -256,9 +268,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
     A character of which a part is removed goes as a whole.
     """
-    cut = without_repeats(docs, docs.columns)
-    text = F.make_valid_utf8(F.col("rest").cast("string"))
-    columns = {"text": F.translate(text, "�", "")}
+    cut = without_repeats(docs, docs.columns, whole_characters=True)
+    columns = {"text": F.make_valid_utf8(F.col("rest").cast("string"))}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.length("text").cast("long")
     return cut.withColumn("text", columns.pop("text")).withColumns(columns).select(*docs.columns)

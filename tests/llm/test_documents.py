@@ -162,6 +162,14 @@ def test_cut_repeats_keeps_rows_and_columns(spark, docs, rows):
     assert cut.columns == docs.columns and cut.count() == len(rows)
 
 
+def test_cut_repeats_removes_whole_characters_only(spark):
+    passage = " ".join(f"word{k}" for k in range(100))
+    # Made up for the test: the accented letters share their first or their last byte.
+    rows = [(1, "a \ufffd b"), (2, f"1\u00e9{passage}\u00e9 one"), (3, f"2\u0129{passage}\u00e8 two \ufffd")]
+    cut = repeated_passages.cut_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert dict(cut.collect()) == {1: "a \ufffd b", 2: "1 one", 3: "2 two \ufffd"}
+
+
 def test_mix_reaches_targets(spark, docs, rows, no_docs):
     mixed = mixing.mix_documents(spark, docs, "")
     sizes, taken = Counter(), Counter()
