@@ -1,21 +1,20 @@
-"""Passages that repeat anywhere in the corpus, found by a depth-limited radix sort.
-
-Two suffixes that agree on their first ``DEPTH`` bytes start the same repeated
-window, so suffixes only have to be told apart up to that depth.  They are
-sorted in passes, from the most telling digit on, and a pass only takes on
-suffixes that the one before left in groups of two or more:
-
-1. The first digit of a suffix is its rarest-looking stretch of ``GRAM`` bytes,
-   the one with the smallest hash within its window.  Equal windows have equal
-   digits, and neighbouring suffixes mostly share theirs, so whole runs of
-   suffixes are sorted as one row.
-2. The second digit is the text of a whole run.  Runs with equal texts are
-   repeated from end to end and need no further pass.
-3. The last digit is the window itself.  Suffixes with equal windows form the
-   groups that are left, and these are the repeated windows.
-
-Digits are compared by 64-bit hashes.  A window may start at any byte, never
-crosses documents, and may overlap the one it repeats.
+"""Passages that repeat anywhere in the corpus, found by fingerprints of windows.
+
+A passage repeats if a window of ``DEPTH`` bytes also starts elsewhere.  Windows
+are grouped by hashes in three passes, and a pass only takes on windows that the
+one before left in groups of two or more:
+
+1. The fingerprint of a window is its stretch of ``GRAM`` bytes with the smallest
+   hash (winnowing).  Equal windows have equal fingerprints, and neighbouring
+   windows mostly share theirs, so whole runs of windows are grouped as one row.
+2. Runs are grouped by their whole text.  Runs with equal texts are repeated from
+   end to end and need no further pass.
+3. The windows of the other runs are grouped by their own hash.  Groups of two or
+   more are the repeated windows.
+
+Suffixes are not put in order, which would take a row for every byte.  Hashes
+have 64 bits.  A window may start at any byte, never crosses documents, and may
+overlap the one it repeats.
 """
 
 from __future__ import annotations
@@ -51,9 +50,9 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def suffix_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring suffixes with the same first digit.
+    """Runs of neighbouring suffixes with the same fingerprint.
 
-    Returns the text, digit, hash of the covered bytes, first suffix (within
+    Returns the text, fingerprint, hash of the covered bytes, first suffix (within
     its text) and number of suffixes of each run.
     """
     if len(data) < DEPTH:
@@ -127,7 +126,7 @@ def _equal_windows(texts: DataFrame, open_runs: DataFrame) -> DataFrame:
                 for text, start in enumerate(offsets[:-1].tolist()):
                     pieces = runs[row + text].values
                     firsts, counts = pieces.field("first").to_numpy(), pieces.field("count").to_numpy()
-                    # Equal windows have equal first digits, so these decide who meets whom.
+                    # Equal windows have equal fingerprints, so these decide who meets whom.
                     grams = mix(pieces.field("gram").to_numpy().view(np.uint64)) >> np.uint64(32)
                     parts.append(np.repeat(grams * np.uint64(slices) >> np.uint64(32), counts))
                     for first, count in zip(firsts.tolist(), counts.tolist()):
