@@ -1,14 +1,13 @@
-"""Managing landing folders and stored datasets: list, compact, merge, copy,
-replace, ingest incrementally, overwrite a day, and merge totals.
+"""Managing landing folders: list, compact, merge and copy files, and erase phones.
 
-Data always moves through Spark readers and writers; the driver only lists
-file metadata and creates small marker files.  Nothing here deletes data:
-replaced versions are hidden from readers and left to the storage owner.
+Data always moves through Spark readers and writers; the driver only lists,
+creates and renames files.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections import defaultdict
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -16,10 +15,23 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teleflow.operators.parse import LOG_LAYOUT, parse_flow_log, with_validation
-from teleflow.sources.fs import list_data_files, qualified, refuse_existing
-from teleflow.session import checkpoint_root
-from teleflow.sources.landing import _relative_path, read_lines, read_numbered_lines
+from teleflow.functions.fields import canonical_phone, split_fields
+from teleflow.session import checkpoint_root, scratch_path
+from teleflow.sources.fs import (
+    create_empty,
+    data_files,
+    list_data_files,
+    qualified,
+    refuse_existing,
+    rename,
+    replace_file,
+)
+from teleflow.sources.landing import _relative_path, read_lines, read_lines_with_source, read_numbered_lines
+from teleflow.sources.lookup import bounded_broadcast
+from teleflow.sources.named_files import write_named_files
+
+# Phones to erase, and files that hold them, are sent to all tasks up to this number.
+MOST_ERASED = 1_000_000
 
 
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -108,21 +120,45 @@ def read_folder_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines.select(F.regexp_replace(rel, "/[^/]*$", "").alias("folder"), F.col("value").alias("line"))
 
 
-def copy_dataset(spark: SparkSession, src: str, dst: str, fmt: str = "parquet") -> None:
-    """Copy the lines of every file under ``src`` to ``dst`` as a table of
-    ``(file_path, line_no, line)`` in ``fmt``.
+def copy_files(spark: SparkSession, src: str, dst: str) -> None:
+    """Copy every text file under ``src`` to the same relative path and name under ``dst``.
 
-    Each line keeps the relative file it came from and its position, so the
-    copy can be read, filtered by folder or laid out as files again.  The
-    target must not exist.
+    Files keep their lines in order, each then ended by a line feed, so jobs can
+    read the copy like the source.  ``dst`` may be in another storage and must
+    not exist.  It appears in one step once all files are complete; a failed
+    copy leaves a hidden folder ``.new-...`` beside it.
     """
     refuse_existing(spark, dst)
-    read_numbered_lines(spark, src).write.mode("errorifexists").format(fmt).save(dst)
-
-
-def quarantine_rows(lines: DataFrame) -> DataFrame:
-    """Invalid log lines with their reason."""
-    checked = with_validation(lines, LOG_LAYOUT)
-    return checked.where(F.col("_reason").isNotNull()).select(
-        "file_path", "line_no", "line", F.col("_reason").alias("reason")
-    )
+    parent, _, name = dst.rstrip("/").rpartition("/")
+    new = f"{parent}/.new-{name}-{uuid.uuid4().hex[:12]}"
+    names = file_inventory(spark, src).withColumnRenamed("path", "file_path")
+    write_named_files(read_lines_with_source(spark, src), names, new, ["_split_start", "_row_id"])
+    for path, length in data_files(spark, src):
+        if not length:
+            create_empty(spark, new + path)
+    rename(spark, new, dst)
+
+
+def erase_phones(spark: SparkSession, root: str, phone_field: int, phones: DataFrame) -> DataFrame:
+    """Rewrite the text files under ``root`` without the lines of some phones.
+
+    ``phones`` holds canonical numbers in column ``phone``; a line's own number
+    is field ``phone_field`` in canonical form, whether or not the rest of the
+    line is valid.  Other lines stay as they are and in order, and files without
+    such lines are not touched.  Returns ``file_path`` and ``removed``, the
+    number of lines removed from it.
+
+    A file is replaced only by its complete new version, so a run that stops
+    leaves each file either old or new, and the next run does the rest.
+    """
+    lines = read_lines_with_source(spark, root)
+    lines = lines.withColumn("phone", canonical_phone(F.get(split_fields("line"), phone_field)))
+    phones = bounded_broadcast(phones.select("phone").distinct(), MOST_ERASED)
+    path = scratch_path(spark, "erased")
+    lines.join(phones, "phone", "left_semi").groupBy("file_path").agg(F.count(F.lit(1)).alias("removed")).write.parquet(path)
+    removed = spark.read.schema("file_path string, removed long").parquet(path)
+    if not removed.isEmpty():
+        kept = lines.join(bounded_broadcast(removed.select("file_path"), MOST_ERASED), "file_path", "left_semi")
+        kept = kept.join(phones, "phone", "left_anti")
+        write_named_files(kept, removed, root, ["_split_start", "_row_id"], place=replace_file)
+    return removed

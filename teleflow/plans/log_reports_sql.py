@@ -108,16 +108,23 @@ PHONE_GROUP_FOLD_SQL = f"""WITH {LOG_FIELDS}
 SELECT phone, count(*) AS records, max(up_flow) AS max_up_flow, max(down_flow) AS max_down_flow
 FROM log_valid GROUP BY phone"""
 
-CANONICAL_PHONE_TOTALS_SQL = f"""WITH {LOG_FIELDS},
-canon AS (
-  SELECT *, CASE WHEN regexp_full_match(t, '(\\+86|86)[0-9]{{11}}') THEN regexp_extract(t, '([0-9]{{11}})$', 1)
-                 ELSE t END AS c
-  FROM (SELECT *, regexp_replace(phone, '^[\\s\\x{{a0}}\\x{{85}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]+|[\\s\\x{{a0}}\\x{{85}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]+$', '', 'g') AS t FROM log_valid)
+_SPACE = (
+    r"[\s\x{a0}\x{85}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
+
+
+def canonical_sql(phone: str) -> str:
+    """The eleven digits of a phone, without surrounding space and country code, or NULL."""
+    digits = f"regexp_replace(regexp_replace({phone}, '^{_SPACE}+|{_SPACE}+$', '', 'g'), '^[+]?86([0-9]{{11}})$', '\\1')"
+    return f"CASE WHEN regexp_full_match({digits}, '[0-9]{{11}}') THEN {digits} END"
+
+
+CANONICAL_PHONE_TOTALS_SQL = f"""WITH {LOG_FIELDS},
+canon AS (SELECT *, {canonical_sql("phone")} AS c FROM log_valid)
 SELECT c AS phone, count(DISTINCT phone) AS variants,
        CAST(sum(up_packets) AS BIGINT) AS up_packets, CAST(sum(down_packets) AS BIGINT) AS down_packets,
        CAST(sum(up_flow) AS BIGINT) AS up_flow, CAST(sum(down_flow) AS BIGINT) AS down_flow
-FROM canon WHERE regexp_full_match(c, '[0-9]{{11}}') GROUP BY c"""
+FROM canon WHERE c IS NOT NULL GROUP BY c"""
 
 UNKNOWN_PREFIX_PHONES_SQL = f"""WITH {LOG_FIELDS}
 SELECT phone, count(*) AS lines FROM log_valid

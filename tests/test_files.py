@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from teleflow.plans import datasets, incremental, jobs
 from teleflow.sources import versioned
+from teleflow.sources.fs import replace_file
 from teleflow.sources.landing import read_numbered_lines
 from tests.conftest import write_tree
 from tests.test_parse import EXPECTED, GOLDEN
@@ -102,13 +103,50 @@ def test_ordered_merge_and_compaction_keep_every_line(spark, workdir):
     assert len([n for n in os.listdir(f"{workdir}/compact") if n.startswith("part-")]) <= 2
 
 
-def test_copy_keeps_lines_and_their_files(spark, workdir):
-    root = golden_landing(f"{workdir}/in")
-    datasets.copy_dataset(spark, root, f"{workdir}/copy")
-    got = sorted((r.file_path, r.line) for r in spark.read.parquet(f"{workdir}/copy").collect())
-    assert len(got) == len(GOLDEN) and got[0][0].startswith("/landing/dt=2026-03-02/")
+def test_a_copy_serves_jobs_like_its_source(spark, workdir):
+    tree = {"/d/a[1]{x}*.log": GOLDEN_BYTES, "/d/sub/b+ %41.log": GOLDEN_BYTES[:-1], "/empty.log": b"", "/_hidden": b"n"}
+    root = write_tree(f"{workdir}/in", tree)
+    datasets.copy_files(spark, root, f"{workdir}/out/copy")
+    for name in tree:
+        if name == "/_hidden":
+            assert not os.path.exists(f"{workdir}/out/copy{name}")
+        else:
+            with open(f"{workdir}/out/copy{name}", "rb") as copied:
+                assert copied.read() == (GOLDEN_BYTES if tree[name] else b"")
+    assert os.listdir(f"{workdir}/out") == ["copy"]
+    for source in (root, f"{workdir}/out/copy"):
+        jobs.flow_count_job(spark, source, f"{source}-totals")
+    totals = [sorted(jobs.read_totals_text(spark, f"{source}-totals").collect()) for source in (root, f"{workdir}/out/copy")]
+    assert totals[0] == totals[1] and totals[0]
     with pytest.raises(FileExistsError):
-        datasets.copy_dataset(spark, root, f"{workdir}/copy")
+        datasets.copy_files(spark, root, f"{workdir}/out/copy")
+
+
+def test_erased_phones_leave_no_line(spark, workdir, monkeypatch):
+    # Made-up numbers.
+    lines = ["0\t13000000001\tx", "0\t+8613000000001 \tshort", "", "0\t13000000002\ty", "0\t\tz\r"]
+    tree = {"/a.log": lines, "/b/c.log": lines[3:], "/b/d.log": lines[:2]}
+    root = write_tree(f"{workdir}/in", {name: "".join(f"{line}\n" for line in some).encode() for name, some in tree.items()})
+    untouched = os.stat(f"{root}/b/c.log").st_mtime_ns
+    phones = spark.createDataFrame([("13000000001",), ("13999999999",)], "phone string")
+    # A run that stops after its first file leaves every file whole, and the next one ends the work.
+    replaced = []
+
+    def stopping(session, new, target):
+        if replaced:
+            raise OSError("stopped")
+        replaced.append(target)
+        replace_file(session, new, target)
+
+    monkeypatch.setattr(datasets, "replace_file", stopping)
+    with pytest.raises(OSError):
+        datasets.erase_phones(spark, root, 1, phones)
+    monkeypatch.undo()
+    removed = [{row.file_path: row.removed for row in datasets.erase_phones(spark, root, 1, phones).collect()} for _ in range(2)]
+    assert len(removed[0]) == 1 and removed[1] == {} and set(removed[0].values()) == {2}
+    left = sorted((r.file_path, r.line_no, r.line) for r in read_numbered_lines(spark, root).collect())
+    assert left == [("/a.log", n, line) for n, line in enumerate(lines[2:], 1)] + [("/b/c.log", n, line) for n, line in enumerate(lines[3:], 1)]
+    assert os.stat(f"{root}/b/c.log").st_mtime_ns == untouched
 
 
 def test_replace_reads_its_own_input_and_repeats(spark, workdir):
