@@ -101,3 +101,25 @@ def sequence_within_groups(
     numbered = sliced.withColumn("_n", F.row_number().over(inside))
     numbered = numbered.join(offsets, [*keys, "_slice"])
     return numbered.withColumn(name, (F.col("_before") + F.col("_n")).cast("bigint")).drop("_slice", "_n", "_before")
+
+
+def running_sum_within_groups(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    slice_expr: Column,
+    name: str = "running",
+) -> DataFrame:
+    """Add the sum of ``value`` over each row and the earlier rows of its group, in ascending ``order``.
+
+    ``slice_expr`` cuts groups as in :func:`sequence_within_groups`; the sums of
+    a group's earlier slices are added to those inside a slice.
+    """
+    sliced = df.withColumn("_slice", slice_expr)
+    sums = sliced.groupBy(*keys, "_slice").agg(F.sum(value).alias("_slice_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select(*keys, "_slice", F.coalesce(F.sum("_slice_sum").over(earlier), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = sliced.withColumn("_inside", F.sum(value).over(inside)).join(offsets, [*keys, "_slice"])
+    return summed.withColumn(name, F.col("_before") + F.col("_inside")).drop("_slice", "_inside", "_before")

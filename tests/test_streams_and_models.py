@@ -3,15 +3,19 @@ the learned reports on small built tables."""
 
 import datetime as dt
 import os
+import random
 import time
 
 import pytest
 
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from teleflow.plans import event_reports, models
 from teleflow.sources import tables
 from teleflow.streaming import event_streams as es
+from teleflow.streaming import quota_alerts
 from teleflow.streaming.landing_stream import read_loaded, start_landing_ingest
 from tests.conftest import write_tree
 from tests.test_parse import GOLDEN
@@ -67,6 +71,45 @@ def test_records_and_copies_days_late_count_once(spark, workdir):
     assert {r.phone: r.events for r in totals} == {"p1": 2, "p2": 1, "p3": 1}
 
 
+@pytest.mark.parametrize("cuts", [[], [7, 8, 30]])
+def test_quota_alerts_are_the_same_however_the_stream_is_cut(spark, workdir, cuts, monkeypatch):
+    draw = random.Random(8)
+    rows = [
+        event(n, draw.choice([n * 40, n * 40, n * 10]), 3_000 + n, draw.choice(["p1", "p2", None]), draw.choice([30, -25, None, 60]))
+        for n in range(60)
+    ]
+    rows = sorted([*rows, *rows[::7]], key=lambda row: row[2])
+    sums, expected = {}, {}
+    for event_id, happened, arrived, phone, *_, up, _, down, _ in {row[0]: row for row in rows}.values():
+        key = (phone, happened.date())
+        sums[key] = sums.get(key, 0) + (up or 0) + down
+        if phone and sums[key] > 150:
+            expected.setdefault(key, (event_id, sums[key]))
+    out, write, stops = f"{workdir}/alerts", DataFrameWriter.parquet, []
+
+    def stopping(writer, path, *args, **options):
+        # The last micro-batch stops once, after its alerts are stored.
+        if path.endswith(f"/moved/batch={len(cuts)}") and not stops:
+            stops.append(path)
+            raise OSError("stopped")
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stopping)
+
+    def start(stream, checkpoint):
+        query = quota_alerts.start_quota_alerts(stream, out, checkpoint, quota=150)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            query = quota_alerts.start_quota_alerts(stream, out, checkpoint, quota=150)
+        return query
+
+    feed(spark, workdir, start, [rows[low:high] for low, high in zip([0, *cuts], [*cuts, len(rows)])])
+    found = {(r.phone, r.day): (r.event_id, r.bytes) for r in quota_alerts.read_alerts(spark, out).collect()}
+    assert found == expected and len(stops) == 1
+    assert quota_alerts.read_alerts(spark, out).count() == len(expected) > 1
+
+
 def test_stream_totals_count_each_record_once(spark, workdir):
     root = f"{workdir}/totals"
     feed(spark, workdir, lambda s, c: es.start_merged_aggregate(s, root, c, lambda b: ["phone"], es.count_and_flows))
