@@ -48,6 +48,12 @@ def decimal_field(fields: Column, index: int, dtype: str = "int") -> Column:
     return F.when(ascii_digits.rlike(INTEGER_PATTERN), ascii_digits.try_cast(dtype))
 
 
+def report_time(fields: Column) -> Column:
+    """Time of the report from field 0, 1 to 15 ASCII digits in epoch milliseconds; else null."""
+    raw = F.get(fields, 0)
+    return F.when(raw.rlike(r"\A[0-9]{1,15}\z"), F.timestamp_millis(raw.cast("bigint")))
+
+
 # Characters trimmed from category labels: Unicode white space, which includes
 # the no-break space (U+00A0) that Java's \s and Spark's trim leave alone.
 _UNICODE_SPACE_CLASS = r"[\p{IsWhite_Space}]"

@@ -7,7 +7,6 @@ creates and renames files.
 from __future__ import annotations
 
 import posixpath
-import uuid
 from collections import defaultdict
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +24,7 @@ from teleflow.sources.fs import (
     refuse_existing,
     rename,
     replace_file,
+    scratch_beside,
 )
 from teleflow.sources.landing import _relative_path, read_lines, read_lines_with_source, read_numbered_lines
 from teleflow.sources.lookup import bounded_broadcast
@@ -129,8 +129,7 @@ def copy_files(spark: SparkSession, src: str, dst: str) -> None:
     copy leaves a hidden folder ``.new-...`` beside it.
     """
     refuse_existing(spark, dst)
-    parent, _, name = dst.rstrip("/").rpartition("/")
-    new = f"{parent}/.new-{name}-{uuid.uuid4().hex[:12]}"
+    new = scratch_beside(dst)
     names = file_inventory(spark, src).withColumnRenamed("path", "file_path")
     write_named_files(read_lines_with_source(spark, src), names, new, ["_split_start", "_row_id"])
     for path, length in data_files(spark, src):

@@ -3,7 +3,8 @@
 * :func:`flow_count_job` - log files to per-phone totals, one text file;
 * :func:`flow_sort_job` - exported totals files to one ranked text file;
 * :func:`flow_partition_job` - exported totals files to four prefix buckets;
-* :func:`flow_report_job` - log files to totals, ranking and buckets in one run.
+* :func:`flow_report_job` - log files to totals, ranking and buckets in one run;
+* :func:`log_records_job` - log files to a table of all fields by day.
 
 Every job reads its input folder recursively, validates each line with the
 shared rule, and either fails on the first invalid line (``on_error='fail'``)
@@ -20,9 +21,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from teleflow.functions.fields import report_time, split_fields
 from teleflow.functions.routing import DEFAULT_OTHER_BUCKET, DEFAULT_PREFIX_RULES, prefix_bucket
+from teleflow.functions.times import utc_date
 from teleflow.operators.ordering import DEFAULT_RANK_ORDER, sort_columns
 from teleflow.operators.parse import (
+    COUNTERS,
     LOG_LAYOUT,
     TOTALS_LAYOUT,
     TOTALS_ORDER,
@@ -31,12 +35,13 @@ from teleflow.operators.parse import (
     parse_flow_totals,
     with_validation,
 )
-from teleflow.sources.fs import refuse_existing
-from teleflow.sources.landing import read_lines, read_numbered_lines
+from teleflow.sources.fs import refuse_existing, scratch_beside, swap_in
+from teleflow.sources.landing import read_lines, read_lines_with_source, read_numbered_lines, with_line_numbers
 from teleflow.sources.text_sink import write_tsv, write_tsv_buckets
 from teleflow.session import checkpoint_root
 
 TOTALS_COLUMNS = ("phone", *TOTALS_ORDER)
+BAD_TIME = "bad_time"
 QUARANTINE_COLUMNS = ("file_path", "line_no", "line", "reason")
 
 
@@ -63,6 +68,54 @@ def _valid_rows(spark: SparkSession, src: str, layout: Layout, on_error: str, qu
     return parse(lines, on_error="drop")
 
 
+def summed_log(spark: SparkSession, src: str) -> DataFrame:
+    """All that totals and quarantine need of the log under ``src``, from one scan.
+
+    Every line counts towards its split of the file.  Valid lines are also
+    summed by phone, and each invalid line is kept, so that the numbers of
+    invalid lines follow from the sizes of the splits before them.
+    """
+    checked = with_validation(read_lines_with_source(spark, src), LOG_LAYOUT)
+    valid = F.col("_reason").isNull()
+    slim = checked.select(
+        valid.alias("valid"), "phone", "file_path", "_split_start", "_row_id", *TOTALS_ORDER,
+        F.when(~valid, F.col("line")).alias("line"), F.col("_reason").alias("reason"),
+    )
+    twice = slim.select("*", F.explode(F.array(F.lit("line"), F.lit("split"))).alias("kind"))
+    of_split = F.col("kind") == "split"
+    by_phone = ~of_split & F.col("valid")
+    keys = {
+        "kind": F.when(of_split, "split").when(by_phone, "phone").otherwise("invalid"),
+        "phone": F.when(by_phone, F.col("phone")),
+        "file_path": F.when(~by_phone, F.col("file_path")),
+        "_split_start": F.when(~by_phone, F.col("_split_start")),
+        "_row_id": F.when(~of_split & ~F.col("valid"), F.col("_row_id")),
+    }
+    return twice.groupBy(*[key.alias(name) for name, key in keys.items()]).agg(
+        *[F.sum(F.when(by_phone, F.col(c).cast("bigint"))).alias(c) for c in TOTALS_ORDER],
+        F.count(F.lit(1)).alias("_split_rows"),
+        F.min(slim["_row_id"]).alias("_first_row_id"),
+        F.first(F.when(~of_split, F.col("line"))).alias("line"),
+        F.first(F.when(~of_split, F.col("reason"))).alias("reason"),
+    )
+
+
+def _log_totals(spark: SparkSession, src: str, on_error: str, quarantine: str | None) -> DataFrame:
+    """Totals of the phones in the log under ``src``, stored once for all who read them.
+
+    With quarantine, invalid lines are written there from the same scan.
+    """
+    checkpoint_root(spark)
+    if on_error == "fail":
+        return phone_totals(_valid_rows(spark, src, LOG_LAYOUT, on_error, quarantine)).checkpoint(eager=True)
+    refuse_existing(spark, quarantine)
+    summed = summed_log(spark, src).checkpoint(eager=True)
+    splits = summed.where("kind = 'split'").select("file_path", "_split_start", "_split_rows", "_first_row_id")
+    invalid = summed.where("kind = 'invalid'").select("file_path", "_split_start", "_row_id", "line", "reason")
+    with_line_numbers(invalid, splits).select(*QUARANTINE_COLUMNS).write.mode("errorifexists").parquet(quarantine)
+    return summed.where("kind = 'phone'").select(*TOTALS_COLUMNS)
+
+
 def phone_totals(rows: DataFrame) -> DataFrame:
     """64-bit sums of the four counters per exact phone string."""
     return rows.groupBy("phone").agg(*[F.sum(F.col(c).cast("bigint")).alias(c) for c in TOTALS_ORDER])
@@ -78,7 +131,7 @@ def flow_count_job(
     """
     _check_on_error(on_error, quarantine)
     refuse_existing(spark, dst)
-    totals = phone_totals(_valid_rows(spark, src, LOG_LAYOUT, on_error, quarantine))
+    totals = _log_totals(spark, src, on_error, quarantine)
     write_tsv(totals, dst, TOTALS_COLUMNS, order=["phone"], single_file=True)
 
 
@@ -139,45 +192,51 @@ def flow_report_job(
     paths = {name: f"{dst.rstrip('/')}/{name}" for name in ("totals", "ranking", "buckets", "quarantine")}
     _check_on_error(on_error, paths["quarantine"])
     refuse_existing(spark, dst)
-    checkpoint_root(spark)
-    if on_error == "quarantine":
-        lines = read_numbered_lines(spark, src)
-    else:
-        # Failing needs no line numbers, so the numbering join is skipped.
-        lines = read_lines(spark, src).select(
-            F.lit(None).cast("string").alias("file_path"),
-            F.lit(None).cast("bigint").alias("line_no"),
-            F.col("value").alias("line"),
-        )
-    checked = with_validation(lines, LOG_LAYOUT)
-    if on_error == "fail":
-        message = F.concat(F.lit("invalid flow log line: "), F.col("line"))
-        checked = checked.where(F.when(F.col("_reason").isNotNull(), F.raise_error(message)).isNull())
-    # One aggregation keeps both results of the single scan: valid lines are
-    # summed per phone, and every invalid line forms a group of its own.
-    valid = F.col("_reason").isNull()
-    combined = checked.groupBy(
-        valid.alias("_valid"),
-        F.when(valid, F.col("phone")).alias("_phone"),
-        F.when(~valid, F.col("file_path")).alias("_file"),
-        F.when(~valid, F.col("line_no")).alias("_line_no"),
-    ).agg(
-        *[F.sum(F.col(c).cast("bigint")).alias(c) for c in TOTALS_ORDER],
-        F.first(F.when(~valid, F.col("line"))).alias("_line"),
-        F.first("_reason").alias("_why"),
-    ).checkpoint(eager=True)
-    totals = combined.where("_valid").select(F.col("_phone").alias("phone"), *TOTALS_ORDER)
-    if on_error == "quarantine":
-        combined.where(~F.col("_valid")).select(
-            F.col("_file").alias("file_path"), F.col("_line_no").alias("line_no"),
-            F.col("_line").alias("line"), F.col("_why").alias("reason"),
-        ).write.mode("errorifexists").parquet(paths["quarantine"])
+    totals = _log_totals(spark, src, on_error, paths["quarantine"])
     write_tsv(totals, paths["totals"], TOTALS_COLUMNS, order=["phone"])
     write_tsv(totals, paths["ranking"], TOTALS_COLUMNS, order=sort_columns(order), single_file=True)
     write_tsv_buckets(totals.withColumn("bucket", prefix_bucket("phone", rules, default)), paths["buckets"], TOTALS_COLUMNS)
     return paths
 
 
+def log_records_job(spark: SparkSession, src: str, table: str, quarantine: str) -> None:
+    """Store every traffic record of the log under ``src`` in ``table``, by day of traffic.
+
+    Equal lines are one record sent again: ``copies`` counts them over all
+    files.  A record also needs a report time of 1 to 15 digits, in milliseconds.
+    Invalid lines go to ``quarantine`` with their file and reason.  A rerun gives
+    the same two tables; each takes the place of the old one once it is complete.
+    """
+    checked = with_validation(read_lines_with_source(spark, src), LOG_LAYOUT)
+    reason = F.coalesce("_reason", F.when(report_time(split_fields("line")).isNull(), F.lit(BAD_TIME)))
+    rejects = checked.select("file_path", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    lines = checked.where(reason.isNull()).groupBy("line").agg(F.count(F.lit(1)).alias("copies"))
+    # Large days are written by several tasks, small ones by one.
+    records = log_records(lines).hint("rebalance", "day")
+    for rows, path, keys in ((rejects, quarantine, []), (records, table, ["day"])):
+        staged = scratch_beside(path)
+        rows.write.partitionBy(*keys).parquet(staged)
+        swap_in(spark, staged, path)
+
+
+def log_records(lines: DataFrame) -> DataFrame:
+    """All fields of valid log lines (``line``, ``copies``) under their names and types."""
+    fields = with_validation(lines, LOG_LAYOUT).withColumn("fields", split_fields("line"))
+    report_ts, device, status = report_time(F.col("fields")), F.get("fields", 2), F.trim(F.get("fields", 10))
+    colon = F.instr(device, ":")
+    return fields.select(
+        utc_date(report_ts).alias("day"),
+        report_ts.alias("report_ts"),
+        "phone",
+        F.substring_index(device, ":", 1).alias("mac"),
+        F.when(colon > 0, F.substr(device, colon + 1)).alias("ssid"),
+        *[F.get("fields", index).alias(name) for index, name in ((3, "ip"), (4, "host"), (5, "category"))],
+        *COUNTERS,
+        F.when(status.rlike(r"\A[0-9]{3}\z"), status.cast("int")).alias("status"),
+        "copies",
+    )
+
+
 def read_totals_text(spark: SparkSession, path: str) -> DataFrame:
     """Read totals text written by these jobs back as typed rows (plus ``bucket``
     when ``path`` holds bucket folders)."""

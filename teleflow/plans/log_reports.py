@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from teleflow.functions.fields import canonical_phone, split_fields
+from teleflow.functions.fields import canonical_phone, report_time, split_fields
 from teleflow.functions.routing import hash_bucket, prefix_bucket
 from teleflow.functions.times import utc_date
 from teleflow.operators.aggregate import flow_totals
@@ -30,6 +30,7 @@ from teleflow.operators.parse import (
     with_validation,
 )
 from teleflow.sources import tables
+from teleflow.sources.lookup import PREFIX_DIRECTORY_MAX_ROWS, bounded_broadcast
 
 TOTALS_COLUMNS = ("phone", *TOTALS_ORDER)
 
@@ -159,24 +160,15 @@ def canonical_phone_totals_report(spark: SparkSession, tables_dir: str) -> DataF
 def unknown_prefix_phones_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phones of the valid log whose first three characters match no listed prefix."""
     per_phone = parsed_log(spark, tables_dir).groupBy("phone").agg(F.count(F.lit(1)).alias("lines"))
-    prefixes = tables.number_prefixes(spark, tables_dir).select("prefix")
+    prefixes = bounded_broadcast(tables.number_prefixes(spark, tables_dir).select("prefix"), PREFIX_DIRECTORY_MAX_ROWS)
     keyed = per_phone.withColumn("prefix", F.when(F.length("phone") >= 3, F.substring("phone", 1, 3)))
-    # The prefix directory is a fixed, small lookup (one row per number prefix).
-    return keyed.join(F.broadcast(prefixes), "prefix", "left_anti").select("phone", "lines")
-
-
-REPORT_TIME_PATTERN = r"\A[0-9]{1,15}\z"
-
-
-def _report_ts(fields) -> F.Column:
-    raw = F.get(fields, 0)
-    return F.when(raw.rlike(REPORT_TIME_PATTERN), F.timestamp_millis(raw.cast("bigint")))
+    return keyed.join(prefixes, "prefix", "left_anti").select("phone", "lines")
 
 
 def landing_file_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: lines, valid lines, rejects by reason, span of report times."""
     checked = with_validation(tables.flow_log_lines(spark, tables_dir), LOG_LAYOUT)
-    checked = checked.withColumn("_ts", F.when(F.col("_reason").isNull(), _report_ts(split_fields("line"))))
+    checked = checked.withColumn("_ts", F.when(F.col("_reason").isNull(), report_time(split_fields("line"))))
     return checked.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("_reason").isNull()).alias("valid_lines"),
@@ -195,11 +187,11 @@ def late_log_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_path",
         "line_no",
         "phone",
-        _report_ts(split_fields("line")).alias("report_ts"),
+        report_time(split_fields("line")).alias("report_ts"),
         F.to_date(F.regexp_extract("file_path", r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)).alias("file_date"),
     )
     late = checked.where(F.col("report_ts").isNotNull() & (utc_date("report_ts") < F.col("file_date")))
-    hours = (F.unix_micros(F.to_timestamp("file_date")) - F.unix_micros("report_ts")) / F.lit(3_600_000_000.0)
+    hours = (F.unix_date("file_date") * F.lit(86_400_000_000) - F.unix_micros("report_ts")) / F.lit(3_600_000_000.0)
     return late.withColumn("lateness_hours", hours.cast("double"))
 
 

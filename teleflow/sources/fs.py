@@ -132,6 +132,12 @@ def remove_own(spark: SparkSession, folder: str) -> None:
     fs.delete(jpath, True)
 
 
+def scratch_beside(path: str) -> str:
+    """A new folder name beside ``path`` that Spark's readers skip."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/.new-{name}-{uuid.uuid4().hex[:12]}"
+
+
 def swap_in(spark: SparkSession, new: str, target: str) -> None:
     """Put the complete folder ``new`` in the place of ``target``, which is set aside.
 

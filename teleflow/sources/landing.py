@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from teleflow.sources.fs import qualified
+from teleflow.sources.fs import literal_path, qualified
 
 
 def read_lines(spark: SparkSession, path: str | list[str], recursive: bool = True) -> DataFrame:
@@ -21,10 +21,12 @@ def read_lines(spark: SparkSession, path: str | list[str], recursive: bool = Tru
 
     Hidden files and names starting with ``_`` or ``.`` are skipped, as by
     every Spark file source.  Lines end at a newline (LF); a final line
-    without one is still a line.
+    without one is still a line.  A list of paths names single files.
     """
+    if not isinstance(path, str):
+        path = [literal_path(file) for file in path]
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
-    return reader.text(path if isinstance(path, str) else list(path))
+    return reader.text(path)
 
 
 def readable_path(escaped: F.Column) -> F.Column:
@@ -59,16 +61,23 @@ def number_lines(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_split_rows"), F.min("_row_id").alias("_first_row_id")
     )
     earlier = Window.partitionBy("file_path").orderBy("_split_start").rowsBetween(Window.unboundedPreceding, -1)
+    return with_line_numbers(lines, splits).select("file_path", "line_no", "line")
+
+
+def with_line_numbers(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add ``line_no`` to lines with the coordinates of :func:`read_lines_with_source`.
+
+    ``splits`` holds, for every split of the files, ``_split_rows`` and
+    ``_first_row_id``; ``lines`` may be only some of the lines.
+    """
+    earlier = Window.partitionBy("file_path").orderBy("_split_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_lines_before", F.coalesce(F.sum("_split_rows").over(earlier), F.lit(0)))
     numbered = lines.join(
         splits.select("file_path", "_split_start", "_first_row_id", "_lines_before"),
         ["file_path", "_split_start"],
     )
-    return numbered.select(
-        "file_path",
-        (F.col("_lines_before") + F.col("_row_id") - F.col("_first_row_id") + 1).cast("bigint").alias("line_no"),
-        "line",
-    )
+    number = F.col("_lines_before") + F.col("_row_id") - F.col("_first_row_id") + 1
+    return numbered.withColumn("line_no", number.cast("bigint"))
 
 
 def read_numbered_lines(

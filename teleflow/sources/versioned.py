@@ -7,17 +7,20 @@ new one is complete - and a failed or stopped write leaves the previous
 version readable.  Writing version N again (a rerun) overwrites the
 incomplete or identical folder, which makes every step repeatable.
 
-Once a new version is complete, older ones are renamed so that readers of the
-root skip them.  Nothing is deleted; that is left to the storage owner.
+Once a new version is complete, the older ones go.  Those that this process
+wrote are deleted; those of earlier runs are renamed so that readers of the
+root skip them, and deleting them is left to the storage owner.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from teleflow.sources.fs import exists, list_dirs, set_aside
+from teleflow.sources.fs import exists, list_dirs, remove_own, set_aside
 
 _PREFIX = "v="
+# Versions that this process wrote.
+_WRITTEN: set[str] = set()
 
 
 def version_path(root: str, version: int) -> str:
@@ -50,6 +53,8 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
 def write_version(df: DataFrame, root: str, version: int, partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as ``version``; the version becomes visible only once complete."""
     path = version_path(root, version)
+    if not exists(df.sparkSession, path):
+        _WRITTEN.add(path)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -58,17 +63,18 @@ def write_version(df: DataFrame, root: str, version: int, partition_by: tuple[st
 
 
 def retire_before(spark: SparkSession, root: str, version: int) -> None:
-    """Hide all committed versions older than ``version`` from readers of ``root``."""
+    """Delete or hide all committed versions older than ``version``."""
     for number in committed_versions(spark, root):
+        path = version_path(root, number)
         if number < version:
-            set_aside(spark, version_path(root, number))
+            (remove_own if path in _WRITTEN else set_aside)(spark, path)
 
 
 def replace(spark: SparkSession, root: str, transform) -> DataFrame:
     """Replace the current version with ``transform(current)`` and return the new table.
 
     The new version is written completely before it becomes current, so reading
-    from the old one while writing is safe.  Only then is the old one hidden.
+    from the old one while writing is safe.  Only then does the old one go.
     """
     current = current_version(spark, root)
     if current is None:

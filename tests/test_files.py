@@ -82,6 +82,51 @@ def test_report_job_writes_three_outputs_from_one_read(spark, workdir):
     assert jobs.read_totals_text(spark, paths["totals"]).count() == len(EXPECTED)
 
 
+def test_one_scan_gives_totals_and_numbered_rejects(spark, workdir):
+    lines = [GOLDEN[n % len(GOLDEN)] if n % 7 else f"bad {n}" for n in range(500)]
+    data = "".join(f"{line}\n" for line in lines).encode()
+    src = write_tree(f"{workdir}/in", {"/a/x.log": data, "/y.log": data[:-1]})
+    plan = jobs.summed_log(spark, src)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        paths = jobs.flow_report_job(spark, src, f"{workdir}/report")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rejects = {tuple(r) for r in spark.read.parquet(paths["quarantine"]).collect()}
+    bad = [(n, line) for n, line in enumerate(lines, 1) if line.startswith("bad")]
+    assert rejects == {(path, n, line, "too_few_fields") for path in ("/a/x.log", "/y.log") for n, line in bad}
+    good = write_tree(f"{workdir}/good", {f"/{k}.log": "".join(f"{l}\n" for l in lines if l[:3] != "bad").encode() for k in "ab"})
+    jobs.flow_count_job(spark, good, f"{workdir}/totals")
+    found, expected = (sorted(jobs.read_totals_text(spark, p).collect()) for p in (paths["totals"], f"{workdir}/totals"))
+    assert found == expected
+
+
+def test_records_count_resent_lines_wherever_they_are(spark, workdir):
+    # Made-up lines: one with a network name, one with a status in spaces, one without a report time.
+    first = "1772409600000\t13000000001\tAA:net:5G\t10.0.0.1\th\t\t1\t2\t3\t4\t 200 \textra"
+    second = "1772323199999\t\tBB\t\t\tc\t+1\t-2\t007\t4\t20x"
+    lines = [first, second, first, "x" + first, "short", first]
+    results = []
+    for name, cut in (("one", 6), ("two", 2)):
+        tree = {"/a.log": lines[:cut], "/b/c.log": lines[cut:] or ["short"]}
+        src = write_tree(f"{workdir}/{name}", {path: "".join(f"{line}\n" for line in some).encode() for path, some in tree.items()})
+        for _ in range(2):
+            jobs.log_records_job(spark, src, f"{workdir}/{name}-table", f"{workdir}/{name}-bad")
+        table = spark.read.parquet(f"{workdir}/{name}-table")
+        millis = F.unix_millis("report_ts").alias("report_ts")
+        rows = table.select(F.col("day").cast("string"), millis, *table.columns[1:-1]).collect()
+        results.append({tuple(row) for row in rows})
+        assert len(rows) == 2 and table.agg(F.sum("copies")).first()[0] == 4
+        bad = sorted(r.reason for r in spark.read.parquet(f"{workdir}/{name}-bad").collect())
+        assert bad == ["bad_time"] + ["too_few_fields"] * (2 if cut == 6 else 1)
+    assert results[0] == results[1] == {
+        ("2026-03-02", 1772409600000, "13000000001", "AA", "net:5G", "10.0.0.1", "h", "", 1, 2, 3, 4, 200, 3),
+        ("2026-02-28", 1772323199999, "", "BB", None, "", "", "c", 1, -2, 7, 4, None, 1),
+    }
+
+
 def test_inventory_lists_data_files_recursively(spark, workdir):
     root = write_tree(workdir, TREE)
     got = {(r.path, r.length) for r in datasets.file_inventory(spark, f"{root}/d").collect()}
@@ -163,6 +208,7 @@ def test_replace_reads_its_own_input_and_repeats(spark, workdir):
         incremental.replace_dataset(spark, root, lambda df: df.select(F.raise_error(F.lit("stopped")).alias("event_id")))
     assert sorted(r.event_id for r in versioned.read_version(spark, root).collect()) == first
     assert [n for n in os.listdir(root) if n.startswith("v=") and os.path.exists(f"{root}/{n}/_SUCCESS")] == ["v=00000003"]
+    assert not [n for n in os.listdir(root) if n.startswith(".replaced")]
 
 
 def test_file_names_keep_their_characters(spark, workdir):
@@ -177,7 +223,8 @@ def test_ingest_resumes_after_a_stop_without_duplicates(spark, workdir):
     landing, target, quarantine, ledger = (f"{workdir}/{n}" for n in ("l", "t", "q", "g"))
     write_tree(landing, {"/dt=1/a.log": GOLDEN_BYTES})
     assert incremental.ingest_new_files(spark, landing, target, quarantine, ledger) == 1
-    write_tree(landing, {"/dt=2/b.log": GOLDEN_BYTES + b"bad\n"})
+    # A name that would be a pattern for Spark's readers.
+    write_tree(landing, {"/dt=2/b{x}[1]*.log": GOLDEN_BYTES + b"bad\n"})
     # A run that stopped after writing part of its rows and before its ledger entry.
     spark.range(3).write.parquet(f"{target}/run=2")
     assert incremental.ingest_new_files(spark, landing, target, quarantine, ledger) == 2

@@ -86,3 +86,14 @@ def test_sample_is_consistent_across_copies(spark, data_root):
     sampled_rows = sampled.groupBy("event_id").count().collect()
     assert {r.event_id: r["count"] for r in sampled_rows} == {r.event_id: r["count"] for r in per_id if r.event_id in in_sample}
     assert 0.1 < len(in_sample) / len(per_id) < 0.3
+
+
+def test_lateness_counts_from_midnight_utc_in_every_session_zone(spark, data_root):
+    zone, found = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for name in ("UTC", "Asia/Shanghai"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found.append(sorted(log_reports.late_log_lines_report(spark, f"{data_root}/sf0.001").collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found[0] and found[0] == found[1]
