@@ -6,27 +6,21 @@ creates and renames files.
 
 from __future__ import annotations
 
-import posixpath
-from collections import defaultdict
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teleflow.functions.fields import canonical_phone, split_fields
-from teleflow.session import checkpoint_root, scratch_path
+from teleflow.session import scratch_path
 from teleflow.sources.fs import (
     create_empty,
     data_files,
-    list_data_files,
     qualified,
     refuse_existing,
     rename,
     replace_file,
     scratch_beside,
 )
-from teleflow.sources.landing import _relative_path, read_lines, read_lines_with_source, read_numbered_lines
+from teleflow.sources.landing import _relative_path, read_lines, read_lines_with_source
 from teleflow.sources.lookup import bounded_broadcast
 from teleflow.sources.named_files import write_named_files
 
@@ -49,68 +43,42 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return files.where(F.col("length") > 0).select(rel.alias("path"), F.col("length").cast("bigint"))
 
 
-def folders_of(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """Relative folder -> full paths of its direct data files, for every folder under ``root``."""
-    base = qualified(spark, root).rstrip("/")
-    by_folder: dict[str, list[str]] = defaultdict(list)
-    for rel, _ in list_data_files(spark, root):
-        by_folder[posixpath.dirname(rel)].append(base + rel)
-    return dict(by_folder)
-
-
-def _for_each_folder(spark: SparkSession, src: str, dst: str, job: Callable[[str, list[str], str], None], parallel: int) -> None:
-    """Run ``job(folder, files, target)`` for every folder of ``src``, several at a time.
+def _write_folders(spark: SparkSession, src: str, dst: str, num_files: int, order: list[str]) -> None:
+    """Write the direct files of every folder under ``src`` as up to ``num_files`` files there under ``dst``.
 
-    Each call is an ordinary distributed Spark job; running folders
-    concurrently keeps the cluster busy when folders are small.  ``dst`` is
-    refused when it exists; each job then appends to its own folder, since a
-    folder's output may sit beside the outputs of its subfolders.
+    All folders are written by one Spark job.  ``dst`` must not exist and appears
+    in one step once all files are complete; the sources stay.
     """
     refuse_existing(spark, dst)
-    folders = folders_of(spark, src)
-    target_root = dst.rstrip("/")
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = [pool.submit(job, folder, files, target_root + folder) for folder, files in sorted(folders.items())]
-        for future in futures:
-            future.result()
+    new = scratch_beside(dst)
+    lines = read_lines_with_source(spark, src).withColumnRenamed("file_path", "source")
+    part = F.pmod(F.xxhash64("source", "_split_start", "_row_id"), F.lit(num_files))
+
+    def target(path: str, number: F.Column) -> F.Column:
+        return F.concat(F.regexp_extract(path, r"(?s)\A(.*)/", 1), F.format_string("/part-%05d.txt", number))
+
+    names = file_inventory(spark, src).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(num_files - 1))))
+    names = names.select(target("path", F.col("part")).alias("file_path"))
+    write_named_files(lines.withColumn("file_path", target("source", part)), names, new, order, empty=False)
+    rename(spark, new, dst)
 
 
-def compact_files(spark: SparkSession, src: str, dst: str, num_files: int = 1, parallel: int = 8) -> None:
+def compact_files(spark: SparkSession, src: str, dst: str, num_files: int = 1) -> None:
     """Rewrite the direct files of every folder under ``src`` as at most
     ``num_files`` files in the same relative folder under ``dst``.
 
-    Lines are spread evenly over the new files (round-robin repartition), so
-    one large source file does not make one large output file.  Line order is
-    not kept; sources are left in place.
+    Lines are spread evenly over the new files, so one large source file does
+    not make one large output file.  Line order is not kept.
     """
     if num_files < 1:
         raise ValueError("num_files must be at least 1")
+    _write_folders(spark, src, dst, num_files, [])
 
-    def job(folder: str, files: list[str], target: str) -> None:
-        read_lines(spark, files, recursive=False).repartition(num_files).write.mode("append").text(target)
 
-    _for_each_folder(spark, src, dst, job, parallel)
-
-
-def merge_files_ordered(spark: SparkSession, src: str, dst: str, parallel: int = 8) -> None:
+def merge_files_ordered(spark: SparkSession, src: str, dst: str) -> None:
     """Concatenate the direct files of every folder under ``src`` into one file
-    per folder under ``dst``: files in byte order of name, lines in file order.
-
-    The lines are range-sorted by (file name, line number) in parallel and
-    the ordered ranges are written by one task per folder, as one output
-    file requires.
-    """
-
-    checkpoint_root(spark)
-
-    def job(folder: str, files: list[str], target: str) -> None:
-        lines = read_numbered_lines(spark, src, recursive=False, files=files)
-        # Parallel range sort kept in the shared checkpoint folder; the one
-        # writer of the folder's file then only concatenates the ranges.
-        ordered = lines.orderBy(F.col("file_path"), F.col("line_no")).select("line").checkpoint(eager=True)
-        ordered.coalesce(1).write.mode("append").text(target)
-
-    _for_each_folder(spark, src, dst, job, parallel)
+    per folder under ``dst``: files in byte order of name, lines in file order."""
+    _write_folders(spark, src, dst, 1, ["source", "_split_start", "_row_id"])
 
 
 def read_folder_lines(spark: SparkSession, root: str) -> DataFrame:

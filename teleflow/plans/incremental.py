@@ -12,17 +12,21 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from teleflow.plans.datasets import file_inventory
 from teleflow.operators.parse import LOG_LAYOUT, TOTALS_ORDER, with_validation
+from teleflow.session import scratch_path
 from teleflow.sources import versioned
 from teleflow.sources.fs import exists, list_data_files, list_dirs, qualified, swap_in, write_marker
 from teleflow.sources.landing import read_numbered_lines
 
 LOG_COLUMNS = ("file_path", "line_no", "phone", "up_packets", "up_flow", "down_packets", "down_flow")
 _RUN = "run="
+FILES_AT_ONCE = 10_000
 
 
 def _split_checked(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -46,39 +50,42 @@ def committed_runs(spark: SparkSession, ledger: str) -> list[int]:
     return sorted(runs)
 
 
-def loaded_files(spark: SparkSession, ledger: str) -> set[str]:
-    """Relative paths of the files of all committed runs (file names only, no data)."""
+def new_files(spark: SparkSession, landing_root: str, ledger: str) -> DataFrame:
+    """``file_path`` of the data files under ``landing_root`` that no committed run loaded."""
+    found = file_inventory(spark, landing_root).select(F.col("path").alias("file_path"))
     runs = committed_runs(spark, ledger)
     if not runs:
-        return set()
-    entries = spark.read.parquet(*[f"{ledger}/{_RUN}{r}" for r in runs])
-    return {row[0] for row in entries.select("file_path").toLocalIterator()}
+        return found
+    loaded = spark.read.schema("file_path string").parquet(*[f"{ledger}/{_RUN}{run}" for run in runs])
+    return found.join(loaded, "file_path", "left_anti")
 
 
 def ingest_new_files(spark: SparkSession, landing_root: str, target: str, quarantine: str, ledger: str) -> int | None:
     """Load every data file under ``landing_root`` that no committed run loaded.
 
-    A run N writes the valid lines to ``target/run=N``, invalid lines with
-    their reason to ``quarantine/run=N`` and, last, the list of its files to
-    ``ledger/run=N``; the ledger entry is the commit.  A run stopped before
-    its commit is simply repeated under the same number, overwriting its
-    partial output, so no line is loaded twice or lost.  Returns the run
-    number, or ``None`` when there was nothing new.
+    A run N stores the list of its files first.  It then writes the valid lines
+    to ``target/run=N`` and invalid lines with their reason to
+    ``quarantine/run=N``, and last copies the list to ``ledger/run=N``, which is
+    the commit.  A run stopped before its commit is simply repeated under the
+    same number, overwriting its partial output, so no line is loaded twice or
+    lost.  Returns the run number, or ``None`` when there was nothing new.
     """
     runs = committed_runs(spark, ledger)
-    done = loaded_files(spark, ledger)
-    base = qualified(spark, landing_root).rstrip("/")
-    new = [rel for rel, _ in list_data_files(spark, landing_root) if rel not in done]
-    if not new:
+    path = scratch_path(spark, "new-files")
+    new_files(spark, landing_root, ledger).write.parquet(path)
+    new = spark.read.schema("file_path string").parquet(path)
+    if new.isEmpty():
         return None
     run = (runs[-1] + 1) if runs else 1
-    lines = read_numbered_lines(spark, landing_root, files=[base + rel for rel in new])
-    valid, rejects = _split_checked(lines)
-    valid.write.mode("overwrite").parquet(f"{target}/{_RUN}{run}")
-    rejects.write.mode("overwrite").parquet(f"{quarantine}/{_RUN}{run}")
-    spark.createDataFrame([(rel,) for rel in new], "file_path string").write.mode("overwrite").parquet(
-        f"{ledger}/{_RUN}{run}"
-    )
+    base = qualified(spark, landing_root).rstrip("/")
+    # Spark takes the files to read as a list, so they come in blocks of a fixed size.
+    files = (base + row.file_path for row in new.toLocalIterator())
+    for number, block in enumerate(batched(files, FILES_AT_ONCE)):
+        mode = "append" if number else "overwrite"
+        valid, rejects = _split_checked(read_numbered_lines(spark, landing_root, files=list(block)))
+        valid.write.mode(mode).parquet(f"{target}/{_RUN}{run}")
+        rejects.write.mode(mode).parquet(f"{quarantine}/{_RUN}{run}")
+    new.write.mode("overwrite").parquet(f"{ledger}/{_RUN}{run}")
     return run
 
 

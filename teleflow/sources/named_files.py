@@ -29,11 +29,13 @@ def write_named_files(
     root: str,
     order: Sequence[str],
     place: Callable[..., None] = move_file,
+    empty: bool = True,
 ) -> None:
     """Write ``lines`` (``file_path``, ``line``) as one text file for each ``file_path`` in ``names``.
 
     ``file_path`` is relative to ``root`` with a leading ``/``; a file has its
-    lines in ``order``, each ended by a line feed, and is empty if it has none.
+    lines in ``order``, each ended by a line feed.  One without lines is left out
+    unless ``empty``.
     ``place(spark, staged_file, path)`` brings a file to its path; by default a
     file that exists already is an error.  Files appear one by one, so write to
     a folder that readers skip where they must appear together.
@@ -46,8 +48,11 @@ def write_named_files(
     ordered.select("file", "line").write.partitionBy("file").option("compression", "none").text(staging)
 
     def put(row) -> None:
-        staged = part_file(spark, f"{staging}/file={row.file}") or create_empty(spark, f"{staging}/empty-{row.file}")
-        place(spark, staged, root.rstrip("/") + row.file_path)
+        staged = part_file(spark, f"{staging}/file={row.file}")
+        if staged is None and empty:
+            staged = create_empty(spark, f"{staging}/empty-{row.file}")
+        if staged is not None:
+            place(spark, staged, root.rstrip("/") + row.file_path)
 
     listed = names.select("file_path", F.md5("file_path").alias("file")).distinct().toLocalIterator()
     with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:

@@ -77,11 +77,12 @@ def write_tsv_buckets(
 ) -> None:
     """Write one ``<by>=N/`` folder per non-empty bucket, each in ``order``.
 
-    Rows are range-partitioned on ``(by, *order)`` so a large bucket is spread
-    over many tasks while its part files, read in name order, stay in order.
+    Rows are range-partitioned on ``(by, *order)`` and then the other columns.
+    So a large bucket, and also one phone with very many rows, is spread over
+    many tasks, while the part files, read in name order, stay in order.
     """
     spark: SparkSession = df.sparkSession
     refuse_existing(spark, path)
-    keys = [by, *order]
+    keys = list(dict.fromkeys([by, *order, *columns]))
     out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     out.select(to_tsv_line(columns), F.col(by)).write.mode("errorifexists").partitionBy(by).text(path)

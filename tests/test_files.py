@@ -9,6 +9,7 @@ from teleflow.plans import datasets, incremental, jobs
 from teleflow.sources import versioned
 from teleflow.sources.fs import replace_file
 from teleflow.sources.landing import read_numbered_lines
+from teleflow.sources.text_sink import write_tsv_buckets
 from tests.conftest import write_tree
 from tests.test_parse import EXPECTED, GOLDEN
 
@@ -219,19 +220,35 @@ def test_file_names_keep_their_characters(spark, workdir):
     assert lines == {(name, n, line) for name in names for n, line in ((1, "x"), (2, "y"))}
 
 
-def test_ingest_resumes_after_a_stop_without_duplicates(spark, workdir):
+def test_one_phone_is_spread_over_the_files_of_its_bucket(spark, workdir):
+    rows = [("13000000001", n, 1, 1, 1) for n in range(3_000)] + [("13000000000", 5, 1, 1, 1), ("13100000000", 5, 1, 1, 1)]
+    table = spark.createDataFrame(rows, "phone string, up_packets int, down_packets int, up_flow int, down_flow int")
+    table = table.withColumn("bucket", F.when(F.col("phone") < "131", 0).otherwise(1))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_tsv_buckets(table, f"{workdir}/out", jobs.TOTALS_COLUMNS)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    lines = read_numbered_lines(spark, f"{workdir}/out/bucket=0").orderBy("file_path", "line_no").collect()
+    assert len({r.file_path for r in lines}) > 3
+    phones = [r.line.split("\t")[0] for r in lines]
+    assert phones == sorted(phones) and len(phones) == 3_001
+
+
+def test_ingest_resumes_after_a_stop_without_duplicates(spark, workdir, monkeypatch):
+    monkeypatch.setattr(incremental, "FILES_AT_ONCE", 1)
     landing, target, quarantine, ledger = (f"{workdir}/{n}" for n in ("l", "t", "q", "g"))
     write_tree(landing, {"/dt=1/a.log": GOLDEN_BYTES})
     assert incremental.ingest_new_files(spark, landing, target, quarantine, ledger) == 1
     # A name that would be a pattern for Spark's readers.
-    write_tree(landing, {"/dt=2/b{x}[1]*.log": GOLDEN_BYTES + b"bad\n"})
+    write_tree(landing, {"/dt=2/b{x}[1]*.log": GOLDEN_BYTES + b"bad\n", "/dt=2/c.log": GOLDEN_BYTES})
     # A run that stopped after writing part of its rows and before its ledger entry.
     spark.range(3).write.parquet(f"{target}/run=2")
     assert incremental.ingest_new_files(spark, landing, target, quarantine, ledger) == 2
     assert incremental.ingest_new_files(spark, landing, target, quarantine, ledger) is None
     rows = incremental.read_ingested(spark, target, ledger)
-    assert rows.count() == 2 * len(GOLDEN)
-    assert rows.select("file_path", "line_no").distinct().count() == 2 * len(GOLDEN)
+    assert rows.count() == 3 * len(GOLDEN)
+    assert rows.select("file_path", "line_no").distinct().count() == 3 * len(GOLDEN)
     assert spark.read.parquet(quarantine).count() == 1
 
 
