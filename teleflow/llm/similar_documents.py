@@ -8,35 +8,38 @@ start.  Similar nodes are found by what they must have in common:
   theirs, so all subsets of these few sizes are enumerated and nodes that
   share one are compared.
 * Large sets: two similar sets share at least one of their first few shingles
-  in any fixed order, so only these go into inverted lists.  The order puts
-  shingles of many documents last, which keeps the lists short.
+  in any fixed order, so only these go into inverted lists.  Shingles of few
+  documents come first in it, which keeps the lists short.
 
 The boundary is the largest size for which enumerating costs less than
 scanning lists, given the lengths of the lists.
 
 In a list of many nodes (copies of one text, say) each node is first compared
-with a few others only.  That joins most of the list into few components, and
-then just the nodes of different components remain to be compared, so no link
-between components is lost and no group of copies is expanded into all pairs.
+with a few others only, which joins the nodes of most lists into one component.
+Those of the other lists are compared in blocks: one product of matrices counts
+what all members of two blocks share, and only links that join different members
+leave the task.  So no link between components is lost, and no group is expanded
+into rows for all its pairs.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import cache
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teleflow.llm.common import documents, stage_table
+from teleflow.llm.fingerprints import spanning_links
 from teleflow.llm.hashing import StretchHashes, mix, text_groups
-from teleflow.operators.graph import connected_components
+from teleflow.operators.graph import bipartite_components, connected_components
 from teleflow.sources.lookup import bounded_broadcast
 
 SHINGLE_WORDS = 5
@@ -44,17 +47,19 @@ SHINGLE_WORDS = 5
 THRESHOLD = 75
 
 # A shingle counts as frequent from this many nodes on.  At most MOST_FREQUENT
-# shingles (8 bytes each) go to every task; the choice affects only the order
+# shingles (12 bytes each) go to every task; the choice affects only the order
 # of shingles and so the cost, not which documents link.
 FREQUENT = 4
 MOST_FREQUENT = 1_000_000
 # Lists up to this length are compared pair by pair right away.
 SHORT_LIST = 4
 NEIGHBOURS = 3
-# Rounds in which members of different components meet a few others before all do.
-MEETINGS = 2
+# Members of long lists are compared in blocks of about so many nodes and shingles at most.
+BLOCK_NODES = 2_000
+BLOCK_SHINGLES = 400_000
+SHINGLES_AT_ONCE = 2_048
 LARGEST_ENUMERATED = 12
-POSTINGS_PER_SLICE = 700_000
+POSTINGS_PER_SLICE = 300_000
 
 _GAPS = np.isin(np.arange(256), [32, *range(9, 14)])
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -154,8 +159,8 @@ def _row_name() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, float]:
-    """Shingles of many different sets, and the mean length of the list a shingle is in.
+def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+    """Shingles of many different sets, their counts, and the mean length of the list a shingle is in.
 
     Tasks count the shingles of all their documents and report those they met
     several times.
@@ -185,10 +190,12 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, float]:
     )
     counts = totals["n"].to_numpy(dtype=float)
     length = float((counts**2).sum() / counts.sum()) if len(counts) else 1.0
-    return np.sort(totals["shingle"].to_numpy(dtype=np.int64).view(np.uint64)), length
+    shingles = totals["shingle"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], counts[order].astype(np.float32), length
 
 
-def _keys(shingles: np.ndarray, frequent: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _keys(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes under which a set is listed: subsets of small sets, first shingles of the others.
 
     Each comes with the number of the set's shingles that precede it in the
@@ -202,21 +209,21 @@ def _keys(shingles: np.ndarray, frequent: np.ndarray, limit: int) -> tuple[np.nd
     if size > limit or 100 * size >= THRESHOLD * (limit + 1):
         if len(frequent):
             place = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-            shingles = shingles[np.argsort(frequent[place] == shingles, kind="stable")]
+            shingles = shingles[np.argsort(np.where(frequent[place] == shingles, counts[place], 0), kind="stable")]
         keys.append(shingles[: size - least_overlap(size) + 1].copy())
         places.append(np.arange(len(keys[-1]), dtype=np.int32))
     return np.concatenate(keys), np.concatenate(places)
 
 
-LISTS_SCHEMA = "a long, b long, list long, size long, place long"
+LISTS_SCHEMA = "a long, b long, list long, size long"
 
 
-def candidate_lists(docs: DataFrame, frequent: np.ndarray, limit: int, slices: int) -> DataFrame:
+def candidate_lists(docs: DataFrame, frequent: np.ndarray, counts: np.ndarray, limit: int, slices: int) -> DataFrame:
     """Nodes to compare: rows ``(a, b)``, where ``list`` is null.
 
-    The members of long lists follow as rows ``(a, list, size, place)``.
+    The members of long lists follow as rows ``(a, list, size)``.
     """
-    frequent_everywhere = docs.sparkSession.sparkContext.broadcast(frequent)
+    frequent_everywhere = docs.sparkSession.sparkContext.broadcast((frequent, counts))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, 2_500) for whole in batches for at in range(0, len(whole), 2_500)):
@@ -226,7 +233,7 @@ def candidate_lists(docs: DataFrame, frequent: np.ndarray, limit: int, slices: i
                 node = set_name(shingles)
                 if len(shingles) and node not in nodes:
                     nodes[node] = len(shingles)
-                    own_keys, own_places = _keys(shingles, frequent_everywhere.value, limit)
+                    own_keys, own_places = _keys(shingles, *frequent_everywhere.value, limit)
                     keys.append(own_keys)
                     places.append(own_places)
             if not keys:
@@ -297,9 +304,9 @@ def _match_lists(postings: pd.DataFrame) -> pd.DataFrame:
     found = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
     pair_rows = pd.DataFrame({"a": found[:, 0], "b": found[:, 1]}, dtype="Int64")
     list_rows = pd.DataFrame(
-        {"a": node[long], "list": key[long].view(np.int64), "size": size[long], "place": place[long]}, dtype="Int64"
+        {"a": node[long], "list": key[long].view(np.int64), "size": size[long]}, dtype="Int64"
     )
-    return pd.concat([pair_rows, list_rows]).reindex(columns=["a", "b", "list", "size", "place"]).astype("Int64")
+    return pd.concat([pair_rows, list_rows]).reindex(columns=["a", "b", "list", "size"]).astype("Int64")
 
 
 def compared_texts(docs: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -361,40 +368,71 @@ def _open_lists(members: DataFrame, parts: DataFrame) -> DataFrame:
     return stage_table(named.join(spread.select("list"), "list", "left_semi"), "open-lists")
 
 
-def _can_be_similar(size: Column, place: Column, other_size: Column, other_place: Column) -> Column:
-    """Whether two members of a list reach the threshold if the list's shingle is the first that they share."""
-    most = F.least(size - place, other_size - other_place)
-    return (100 + THRESHOLD) * most >= THRESHOLD * (size + other_size)
+def _blocks(open_lists: DataFrame) -> DataFrame:
+    """``node`` and ``block`` of the members of open lists.
 
-
-def _next_apart(open_lists: DataFrame, meeting: int) -> DataFrame:
-    """Each member of an open list with the next ones in a few shuffled orders.
-
-    Only pairs of different components that can be similar are returned.
+    Nodes that are linked through lists share a block; only large groups of
+    them have several.
+    """
+    groups = bipartite_components(open_lists, "node", "list").withColumnRenamed("component", "group")
+    sizes = open_lists.groupBy("node").agg(F.max("size").alias("size"))
+    members = stage_table(sizes.join(groups, "node"), "list-groups")
+    totals = members.groupBy("group").agg(F.count(F.lit(1)).alias("nodes"), F.sum("size").alias("shingles"))
+    parts = F.ceil(F.greatest(F.col("nodes") / BLOCK_NODES, F.col("shingles") / BLOCK_SHINGLES))
+    block = F.xxhash64("group", F.pmod(F.xxhash64("node"), parts))
+    return stage_table(members.join(totals, "group").select("node", block.alias("block")), "list-blocks")
+
+
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set on the left shares with each on the right."""
+    shared = np.zeros((len(left), len(right)), dtype=np.float32)
+    columns, owners = zip(*((np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])) for sets in (left, right)))
+    common = np.intersect1d(*columns)
+    sides = []
+    for column, owner in zip(columns, owners):
+        place = np.minimum(np.searchsorted(common, column), max(len(common) - 1, 0))
+        known = common[place] == column if len(common) else np.zeros(len(column), dtype=bool)
+        order = np.argsort(place[known], kind="stable")
+        sides.append((place[known][order], owner[known][order]))
+    for low in range(0, len(common), SHINGLES_AT_ONCE):
+        width = min(SHINGLES_AT_ONCE, len(common) - low)
+        tables = []
+        for (place, owner), sets in zip(sides, (left, right)):
+            some = slice(*np.searchsorted(place, [low, low + width]))
+            tables.append(np.zeros((len(sets), width), dtype=np.float32))
+            tables[-1][owner[some], place[some] - low] = 1
+        shared += tables[0] @ tables[1].T
+    return shared
+
+
+def links_in_lists(open_lists: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that join all similar members of the given lists.
+
+    Members are compared block by block, and only blocks that share a list.  A
+    pair of blocks gives at most as many links as it has members.
     """
-    met = []
-    for turn in range(NEIGHBOURS):
-        order = Window.partitionBy("list").orderBy(F.xxhash64(F.lit(meeting), F.lit(turn), "node"), "node")
-        pair = open_lists.select(
-            F.col("node").alias("x"),
-            F.lead("node").over(order).alias("y"),
-            "part",
-            F.lead("part").over(order).alias("other"),
-            _can_be_similar(
-                F.col("size"), F.col("place"), F.lead("size").over(order), F.lead("place").over(order)
-            ).alias("close"),
-        )
-        pair = pair.where("part <> other AND close")
-        met.append(pair.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
-    return reduce(DataFrame.union, met)
-
 
-def _all_apart(open_lists: DataFrame) -> DataFrame:
-    """All pairs of members of a list that are of different components and can be similar."""
-    others = open_lists.toDF(*[c if c == "list" else f"other_{c}" for c in open_lists.columns])
-    close = _can_be_similar(*map(F.col, ("size", "place", "other_size", "other_place")))
-    pairs = open_lists.join(others, "list").where((F.col("part") < F.col("other_part")) & close)
-    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        unpack = zstandard.ZstdDecompressor().decompress
+        sides = []
+        for _, side in rows.groupby("second"):
+            sets = list(shingle_sets(pa.array([unpack(text) for text in side["packed"]], pa.large_binary())))
+            sides.append((side["node"].to_numpy(), sets, np.array([len(s) for s in sets])))
+        (nodes, left, sizes), (others, right, other_sizes) = sides[0], sides[-1]
+        shared = overlaps(left, right)
+        i, j = np.nonzero(100 * shared >= THRESHOLD * (sizes[:, None] + other_sizes - shared))
+        a, b = spanning_links(nodes[i], others[j])
+        return pd.DataFrame({"a": a, "b": b})
+
+    blocks = _blocks(open_lists)
+    listed = open_lists.join(blocks, "node").select("list", "block").distinct()
+    pairs = listed.join(listed.withColumnRenamed("block", "other"), "list").where("block <= other").select("block", "other")
+    pairs = stage_table(pairs.distinct(), "block-pairs")
+    ends = pairs.select(F.col("block").alias("of"), F.lit(False).alias("second"), "block", "other")
+    ends = ends.union(pairs.where("block < other").select("other", F.lit(True), "block", "other"))
+    members = texts.join(blocks, "node").withColumnRenamed("block", "of")
+    compared = members.join(ends, "of").select("block", "other", "second", "node", "packed")
+    return stage_table(compared.groupBy("block", "other").applyInPandas(compare, "a long, b long"), "links")
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -404,22 +442,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     Documents without words link with nothing, and ``docs`` is read several times.
     """
     sets = stage_table(document_sets(docs), "shingle-sets")
-    frequent, list_length = frequent_shingles(docs)
+    frequent, counts, list_length = frequent_shingles(docs)
     postings = sets.agg(F.sum("n_shingles")).first()[0] or 0
     slices = max(1, math.ceil(postings * (1 - THRESHOLD / 100) / POSTINGS_PER_SLICE))
     found = stage_table(
-        candidate_lists(docs, frequent, enumeration_limit(list_length), slices), "candidate-lists"
+        candidate_lists(docs, frequent, counts, enumeration_limit(list_length), slices), "candidate-lists"
     )
     nodes = found.select(F.col("a").alias("node")).union(found.where("list IS NULL").select("b")).distinct()
     texts = compared_texts(docs, sets, nodes)
     links = similar(found.where("list IS NULL").select("a", "b"), texts)
     members = found.where("list IS NOT NULL").withColumnRenamed("a", "node").drop("b")
-    for meeting in range(MEETINGS + 1):
-        open_lists = _open_lists(members, connected_components(links))
-        rest = _all_apart(open_lists) if meeting == MEETINGS else _next_apart(open_lists, meeting)
-        links = stage_table(links.union(similar(rest, texts)), "links")
-        members = open_lists.drop("part")
-    return _with_components(sets, connected_components(links))
+    open_lists = _open_lists(members, connected_components(links))
+    return _with_components(sets, connected_components(links.union(links_in_lists(open_lists, texts))))
 
 
 def _with_components(sets: DataFrame, parts: DataFrame) -> DataFrame:

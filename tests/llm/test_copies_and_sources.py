@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from teleflow.llm import divergence, fingerprints, hard_negatives
+from teleflow.llm import divergence, fingerprints, hard_negatives, similar_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, n long, `group` long, print long, part string"
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
@@ -157,3 +157,37 @@ def test_hard_negatives_match_brute_force(spark, size, monkeypatch):
     found = hard_negatives.hard_negatives(table, F.col("vec_id") % 10 == 0)
     assert Counter(map(tuple, found.collect())) == expected and expected
     assert hard_negatives.hard_negatives(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_overlaps_count_shared_shingles(monkeypatch):
+    monkeypatch.setattr(similar_documents, "SHINGLES_AT_ONCE", 7)
+    draw = np.random.default_rng(6)
+    left, right = ([np.unique(draw.integers(0, 60, n).astype(np.uint64)) for n in sizes] for sizes in ((5, 40, 1), (30, 2)))
+    expected = [[len(np.intersect1d(a, b)) for b in right] for a in left]
+    assert similar_documents.overlaps(left, right).tolist() == expected
+    assert similar_documents.overlaps(left[:1], [np.array([99], dtype=np.uint64)]).tolist() == [[0]]
+
+
+def test_members_of_several_blocks_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "BLOCK_NODES", 4)
+    draw = random.Random(2)
+    base = [f"w{k}" for k in range(120)]
+    rows = []
+    for i in range(60):
+        # Copies drift from the text: near ones are similar, far ones only through others.
+        changed = range(0, i, 2)
+        rows.append((i, " ".join(f"x{k}" if k in changed else word for k, word in enumerate(base))))
+    draw.shuffle(rows)
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+
+    sets, group = [shingles(text) for _, text in rows], list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            if 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
+                group = [group[i] if g == group[j] else g for g in group]
+    smallest = {g: min(row[0] for row, own in zip(rows, group) if own == g) for g in group}
+    found = similar_documents.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {row[0]: smallest[g] for row, g in zip(rows, group)}
