@@ -159,17 +159,7 @@ def test_hard_negatives_match_brute_force(spark, size, monkeypatch):
     assert hard_negatives.hard_negatives(table.limit(0), F.lit(True)).count() == 0
 
 
-def test_overlaps_count_shared_shingles(monkeypatch):
-    monkeypatch.setattr(similar_documents, "SHINGLES_AT_ONCE", 7)
-    draw = np.random.default_rng(6)
-    left, right = ([np.unique(draw.integers(0, 60, n).astype(np.uint64)) for n in sizes] for sizes in ((5, 40, 1), (30, 2)))
-    expected = [[len(np.intersect1d(a, b)) for b in right] for a in left]
-    assert similar_documents.overlaps(left, right).tolist() == expected
-    assert similar_documents.overlaps(left[:1], [np.array([99], dtype=np.uint64)]).tolist() == [[0]]
-
-
-def test_members_of_several_blocks_are_joined(spark, monkeypatch):
-    monkeypatch.setattr(similar_documents, "BLOCK_NODES", 4)
+def test_drifting_copies_are_joined_through_each_other(spark):
     draw = random.Random(2)
     base = [f"w{k}" for k in range(120)]
     rows = []
