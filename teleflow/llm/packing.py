@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -34,25 +35,36 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PIECES_SCHEMA = "doc_id long, piece int, start long, length int, ids_crc32 long"
 
 
+# White space of this length overflows the stack of the faster encoder's pattern search.
+LONG_SPACE = 100_000
+
+
+@cache
+def _full_tokenizer(folder: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
 @cache
 def byte_pair_encoder(folder: str) -> Callable[[str], list[int]]:
     """Token ids by the vocabulary ``byte_bpe_50k`` in ``folder``.
 
     The vocabulary comes in two forms.  The rank table encodes several times
-    faster and gives the same ids; only texts that spell out the special token
-    need the other form, which gives that token an id of its own.
+    faster and gives the same ids.  The other form is loaded only for texts that
+    spell out the special token, which has an id of its own there, and for texts
+    with very long white space.
     """
     import tiktoken
-    from tokenizers import Tokenizer
 
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
 
     def encode(text: str) -> list[int]:
-        if SPECIAL_TEXT in text:
-            return full.encode(text, add_special_tokens=False).ids
+        if SPECIAL_TEXT in text or (len(text) >= LONG_SPACE and long_space.search(text)):
+            return _full_tokenizer(folder).encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
 
     return encode

@@ -4,6 +4,7 @@ The rows include null and empty texts, repeated rows, null ids and columns
 with the names that the operators use themselves.
 """
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -13,8 +14,9 @@ import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from teleflow.llm import divergence, fingerprints, hard_negatives, similar_documents
+from teleflow.llm import divergence, fingerprints, hard_negatives, packing, similar_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, n long, `group` long, print long, part string"
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
@@ -181,3 +183,11 @@ def test_drifting_copies_are_joined_through_each_other(spark):
     smallest = {g: min(row[0] for row, own in zip(rows, group) if own == g) for g in group}
     found = similar_documents.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in found} == {row[0]: smallest[g] for row, g in zip(rows, group)}
+
+
+def test_texts_with_very_long_white_space_have_the_ids_of_the_full_tokenizer():
+    folder = os.environ["TOKENIZER_DIR"]
+    encode = packing.byte_pair_encoder(folder)
+    full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 1_000_000, "x  y\t\t z " * 20_000, " " * 99_999 + "é", "<|endoftext|> a", ""):
+        assert encode(text) == full.encode(text, add_special_tokens=False).ids
