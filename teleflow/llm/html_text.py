@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
@@ -38,6 +39,8 @@ CLOSES = {tag: "li" for tag in ["li"]} | {tag: "dt dd" for tag in ["dt", "dd"]}
 } | {"tr": "tr td th", "option": "option"}
 CLOSES = {tag: frozenset(names.split()) for tag, names in CLOSES.items()}
 CONTAINERS = frozenset("ul ol dl table body html div section article main".split())
+# Elements that a page has once or twice and that few of its other parts hold.
+LANDMARKS = frozenset(["main", "nav"])
 
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 # Attributes up to a closing slash; a slash that ends an unquoted value belongs to the value.
@@ -56,23 +59,58 @@ NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 def _element_features(tag: str, attributes: str) -> tuple[str, ...]:
     words = {f"<{tag}>"}
-    for values in NAMES.findall(attributes):
+    # Names of the page itself tell which parts it has, as in "comments-open", not what a block is.
+    for values in NAMES.findall(attributes) if tag not in ("html", "body") else []:
         words.update(f".{word.lower()[:7]}" for word in NAME_WORDS.findall("".join(values)))
     return tuple(sorted(words))
 
 
+@dataclass(slots=True)
+class _Element:
+    """A block-level element, the number of the one around it, and what it holds."""
+
+    tag: str
+    around: int
+    own: tuple[str, ...]
+    chars: int = 0
+    frames: bool = False
+
+
+def _enclosing_features(elements: list[_Element]) -> list[tuple[str, ...]]:
+    """For each element, the features of itself and of all elements around it.
+
+    Elements that hold the landmarks of a page or most of its text are frames.
+    Their names have weights of their own: a form around a whole page says
+    something else than a form within it.
+    """
+    for element in reversed(elements[1:]):
+        around = elements[element.around]
+        around.chars += element.chars
+        around.frames |= element.frames or element.tag in LANDMARKS
+    features: list[tuple[str, ...]] = [()]
+    for element in elements[1:]:
+        frame = element.frames or 2 * element.chars > elements[0].chars
+        own = [f"frame {name}" for name in element.own] if frame else element.own
+        around = features[element.around]
+        features.append(around + tuple(name for name in own if name not in around))
+    return features
+
+
 def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
     """Text, features of the enclosing elements and share of link text of each leaf block."""
-    blocks: list[tuple[str, tuple[str, ...], float]] = []
+    blocks: list[tuple[str, int, float]] = []
     parts: list[str] = []
     linked = 0
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    # The first element stands for the whole page; the stack holds numbers of open elements.
+    elements = [_Element("", 0, ())]
+    stack = [0]
 
     def close_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((text, stack[-1][1] if stack else (), min(1.0, linked / len(text))))
+            blocks.append((text, stack[-1], min(1.0, linked / len(text))))
+            elements[stack[-1]].chars += len(text)
         parts.clear()
         linked = 0
 
@@ -100,26 +138,26 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
         if tag in VOID_TAGS:
             continue
         if closing:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == tag:
+            for depth in range(len(stack) - 1, 0, -1):
+                if elements[stack[depth]].tag == tag:
                     del stack[depth:]
                     break
             continue
-        if stack and stack[-1][0] == "p":
+        if elements[stack[-1]].tag == "p":
             stack.pop()
         closes = CLOSES.get(tag, ())
-        for depth in range(len(stack) - 1, -1, -1):
-            if stack[depth][0] in closes:
+        for depth in range(len(stack) - 1, 0, -1):
+            if elements[stack[depth]].tag in closes:
                 del stack[depth:]
                 break
-            if stack[depth][0] in CONTAINERS:
+            if elements[stack[depth]].tag in CONTAINERS:
                 break
-        around = stack[-1][1] if stack else ()
-        own = _element_features(tag, attributes)
-        stack.append((tag, around + tuple(name for name in own if name not in around)))
+        elements.append(_Element(tag, stack[-1], _element_features(tag, attributes)))
+        stack.append(len(elements) - 1)
     add(page[at:])
     close_block()
-    return blocks
+    features = _enclosing_features(elements)
+    return [(text, features[element], links) for text, element, links in blocks]
 
 
 def text_features(text: str, linked: float) -> tuple[str, ...]:
@@ -166,7 +204,11 @@ def main_text(page: str, model: ChainModel, known: dict) -> str:
 
 
 def extract_text(page_table: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``text`` and ``n_chars`` of every page; a null page has an empty text."""
+    """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
+
+    A null page has an empty text.  Repeated rows each give one row, and an
+    empty table gives none.
+    """
     model = page_model()
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,12 @@ OTHER_TAGS = {
     "share": ["div", "ul"],
 }
 
+# Names of elements around a whole page, many of which tell what parts it has.
+FRAME_NAMES = (
+    "page wrapper container site layout single-post has-sidebar with-sidebar no-sidebar comments-open comments-closed"
+    " has-header fixed-header has-footer with-ads no-ads menu-open search-form-on cookie-ok page-form aspnet-form"
+).split()
+
 
 class _Writer:
     def __init__(self, seed: int):
@@ -111,10 +117,14 @@ class _Writer:
         before = [k for k in ("notice", "header", "menu", "advert", "form") if self.random.random() < 0.6]
         after = [k for k in ("share", "comments", "sidebar", "advert", "form", "footer") if self.random.random() < 0.6]
         parts = [self.other(k) for k in before] + [main] + [self.other(k) for k in after]
-        return "<html><body>" + "".join(parts) + "</body></html>"
+        body = "".join(parts)
+        for _ in range(self.random.choice([0, 0, 0, 1, 1, 2])):
+            tag = self.random.choice(["div", "div", "form"])
+            body = self.named(tag, " ".join(self.random.sample(FRAME_NAMES, self.random.randint(1, 3))), body)
+        return f"<html><body>{body}</body></html>"
 
 
-def labelled_pages(count: int = 1_500, seed: int = 1) -> list[str]:
+def labelled_pages(count: int = 3_000, seed: int = 1) -> list[str]:
     """``count`` pages, always the same for one seed."""
     writer = _Writer(seed)
     return [writer.page() for _ in range(count)]

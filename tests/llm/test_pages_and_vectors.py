@@ -23,6 +23,31 @@ def test_page_text(spark):
     assert found[0]["n_chars"] == len(text)
 
 
+def test_page_text_in_common_layouts(spark):
+    story = "<h1>The title</h1><p>First block with a few words.</p><p>Second block of the text.</p>"
+    text = "The title\n\nFirst block with a few words.\n\nSecond block of the text."
+    menu = '<ul class="menu"><li><a href="/">Home</a></li><li><a href="/b">More</a></li></ul>'
+    comments = '<div class="comments"><p>A reader wrote this.</p></div>'
+    article = f"{menu}<article>{story}</article>{comments}"
+    plain = f'{menu}<div class="content">{story}</div>{comments}'
+    layouts = [
+        f'<body class="{names}">{body}</body>'
+        for names in ("single comments-open", "has-sidebar", "with-ads cookie-notice-on")
+        for body in (article, plain)
+    ]
+    for body in (article, plain):
+        layouts += [
+            f'<body><form id="aspnetForm" method="post" action="/a">{body}</form></body>',
+            f'<body><form><div class="page">{body}</div></form></body>',
+            f'<body><div class="site has-sidebar comments-open">{body}</div></body>',
+        ]
+    rows = [(i, None, page) for i, page in enumerate(layouts)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {row["page_id"]: row["text"] for row in html_text.extract_text(table).collect()}
+    assert found == dict.fromkeys(range(len(layouts)), text)
+    assert html_text.extract_text(table.limit(0)).count() == 0
+
+
 def test_hidden_elements_end_where_they_should():
     def texts(markup):
         return [text for text, _, _ in html_text.page_blocks(f"<p>one</p>{markup}<p>two</p><p>three</p>")]
