@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +37,34 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def works_on(*used: str) -> Callable[[Stage], Stage]:
+    """Marks a pipeline stage that works on the columns ``used`` alone.
+
+    All other columns of its input are carried along as one and come back
+    unchanged, so their names may be the same as any that the stage uses itself.
+    """
+
+    def decorate(stage: Stage) -> Stage:
+        @wraps(stage)
+        def run(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+            names = {name: f"`{name.replace('`', '``')}`" for name in docs.columns}
+            others = [name for name in names if name not in used]
+            # Parquet needs at least one field.
+            fields = [F.lit(None).cast("int").alias("none")]
+            fields += [F.col(names[name]).alias(f"c{i}") for i, name in enumerate(others)]
+            own = [name for name in names if name in used]
+            found = stage(spark, docs.select(*own, F.struct(*fields).alias("carried")), tables_dir)
+            back = {name: F.col(f"carried.c{i}").alias(name) for i, name in enumerate(others)}
+            return found.select(*[back.get(name, F.col(names[name])) for name in names])
+
+        return run
+
+    return decorate
+
+
 def trimmed(text: Column) -> Column:
     """``text`` without white space at its ends; null counts as empty."""
     return F.btrim(F.coalesce(text, F.lit("")), F.lit(GAP_CHARACTERS))

@@ -3,17 +3,27 @@
 Every source sends its documents, in a shuffled order, into one common
 stream.  A document's virtual finish time is the number of words its source
 has sent up to its end, divided by the source's target.  Sorting all documents
-by that time interleaves the sources in proportion to their targets, and at
-virtual time 1 each source has sent exactly its target, so the stream is cut
-there.  A source whose target exceeds its size starts over, up to a limit.
+by that time interleaves the sources in proportion to their targets.  The
+stream is cut where its words reach the total budget.  A source whose target
+exceeds its size starts over, up to a limit.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from teleflow.llm.common import GAP_CHARACTERS, WORD_GAP, documents, running_total, stage_table, word_count
+from teleflow.llm.common import (
+    GAP_CHARACTERS,
+    WORD_GAP,
+    documents,
+    running_total,
+    stage_table,
+    word_count,
+    works_on,
+)
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -48,6 +58,54 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
     )
 
 
+def _packets(max_repeats: int) -> Column:
+    """What a document sends: an array with a packet for each copy.
+
+    Every source has sent its target at virtual time 1.  A copy that is being
+    sent then goes in two packets, so that one long document doesn't keep its
+    source from its target.  Copies that start later can't enter the mix.
+    """
+
+    def copy(turn: Column) -> Column:
+        start = F.col("sent") + turn * F.col("source_size")
+        in_time = F.greatest(F.least(F.floor("target") - start, F.col("size")), F.lit(0))
+
+        def packet(start: Column, words: Column) -> Column:
+            finish = (start + words) / F.greatest("target", F.lit(1.0))
+            place = F.struct(finish.alias("finish"), F.col("_rank").alias("rank"), start.alias("start"))
+            return F.struct(place.alias("place"), words.alias("words"), turn.alias("turn"))
+
+        return F.array(packet(start, in_time), packet(start + in_time, F.col("size") - in_time))
+
+    packets = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), copy))
+    return F.filter(packets, lambda p: (p["words"] > 0) & (p["place"]["start"] <= F.col("target")))
+
+
+def budget_cut(queued: DataFrame, rows_per_slice: int = 20_000) -> tuple[Row, int] | None:
+    """Place of the packet at which the sorted stream reaches the budget, and the words taken of it.
+
+    The budget is the size of all documents together; None says that the whole
+    stream stays within it.  The stream is sorted by ranges of virtual time,
+    which hold about equally many words.  Their totals tell in which range the
+    budget is reached, and only that range is added up packet by packet.
+    """
+    size = queued.agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows")).first()
+    slices = math.ceil(size["rows"] / rows_per_slice)
+    stream = queued.select(F.explode("packets").alias("packet")).select("packet.*")
+    stream = stream.withColumn("slice", F.floor(F.least("place.finish", F.lit(2.0)) * slices))
+    totals = stream.groupBy("slice").agg(F.sum("words").alias("words"))
+
+    def reached(rows: DataFrame, order: str, before: int) -> Row | None:
+        up_to = F.sum("words").over(Window.orderBy(order)) + before
+        return rows.withColumn("up_to", up_to).where(F.col("up_to") >= size["words"]).orderBy(order).first()
+
+    last = reached(totals, "slice", 0)
+    if last is None:
+        return None
+    cut = reached(stream.where(F.col("slice") == last["slice"]), "place", last["up_to"] - last["words"])
+    return cut["place"], cut["words"] - (cut["up_to"] - size["words"])
+
+
 def fair_queue(docs: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """``docs`` with each document's place in the mix.
 
@@ -55,20 +113,29 @@ def fair_queue(docs: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
     several times, so it should be a stored table.  Added are ``source_size``,
     ``target``, ``sent`` (words that the source sends before the document) and
     ``copies``, an array with the words taken from each copy of the document in
-    the mix.  Only the document at a source's cut can be taken in part.
-    Documents with no words are never taken.
+    the mix.  Only a document at a source's or the stream's end is taken in part.
+    Documents with no words are never taken, repeated rows are documents of
+    their own, and an empty table gives an empty mix.
     """
     targets = source_targets(docs, max_repeats=max_repeats)
     sources = docs.join(F.broadcast(targets) if _few(targets) else targets, F.col("source").eqNullSafe(F.col("_source")))
     queued = running_total(sources.drop("_source"), "_rank", F.col("size"), ["doc_id", "size"], "sent")
-    quota = F.round("target").cast("long")
+    queued = stage_table(queued, "queued-documents").withColumn("packets", _packets(max_repeats))
+    cut = budget_cut(queued)
+
+    def taken(packet: Column) -> Column:
+        if cut is None:
+            return packet["words"]
+        place, words = cut
+        end = F.struct(*[F.lit(value).alias(name) for name, value in place.asDict().items()])
+        return F.when(packet["place"] < end, packet["words"]).when(packet["place"] == end, F.lit(words)).otherwise(0)
 
-    def taken(turn: Column) -> Column:
-        left = quota - F.col("sent") - turn * F.col("source_size")
-        return F.greatest(F.least(left, F.col("size")), F.lit(0))
+    def copy(turn: Column) -> Column:
+        own = F.filter("packets", lambda packet: packet["turn"] == turn)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda total, packet: total + taken(packet))
 
-    copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), taken), lambda words: words > 0)
-    return queued.withColumn("copies", copies).drop("_rank")
+    copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), copy), lambda words: words > 0)
+    return queued.withColumn("copies", copies).drop("_rank", "packets")
 
 
 def _few(targets: DataFrame, most: int = 10_000) -> bool:
@@ -100,6 +167,7 @@ def first_words(text: Column, words: Column) -> Column:
     return F.btrim(F.left(start, F.length(start) - F.length(rest)), F.lit(GAP_CHARACTERS))
 
 
+@works_on("doc_id", "source", "text", "n_chars")
 def mix_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mixed documents in the order of the mix, with the columns of ``docs``.
 

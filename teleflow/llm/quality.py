@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teleflow.llm.common import WORD_GAP, documents, stage_table, trimmed
+from teleflow.llm.common import WORD_GAP, documents, stage_table, trimmed, works_on
 
 MIN_WORDS = 20
 WINDOW_WORDS = 8
@@ -21,8 +21,8 @@ MAX_REPEAT_PERCENT = 30
 # a group whose documents are all alike doesn't reject a slightly different one.
 LEAST_SPREAD = {"symbol_share": 0.015, "word_length": 1.0, "dup_line_share": 0.1}
 FENCE = 4.0
-# Groups with fewer documents take the limits of their language over all sources.
-MIN_GROUP_DOCUMENTS = 50
+# With this many documents, a group's own limits count as much as those of its language.
+BALANCED_DOCUMENTS = 50
 
 
 def _bind(value: Column, body) -> Column:
@@ -126,15 +126,22 @@ def _adaptive_measures() -> dict[str, Column]:
     }
 
 
+def _blend(documents_seen: str, own: Column, general: Column) -> Column:
+    """``own`` and ``general`` by weight; ``own`` counts more with each document seen."""
+    share = F.col(documents_seen) / (F.col(documents_seen) + BALANCED_DOCUMENTS)
+    return share * own + (1 - share) * general
+
+
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """Lowest and highest usual value of each measure for each ``lang`` and ``source``.
 
     The limits lie ``FENCE`` spreads outside the median, where the spread is
     the distance from the median to the lower quartile (bad documents raise
     high values, so the upper half says less about good ones).
-    A group too small for limits of its own takes those of its language.  If
-    the language is small too, the whole corpus widens them but never narrows
-    them, since what is usual in other languages says nothing against a text.
+    The fewer documents a group has, the more the limits of its language count
+    beside its own.  The fewer the language has, the more the whole corpus
+    widens them.  It never narrows them, since what is usual in other languages
+    says nothing against a text.
     """
     quartiles = [
         F.percentile_approx(value, F.array(F.lit(0.25), F.lit(0.5)), F.lit(1000)).alias(name)
@@ -158,12 +165,9 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     chosen = []
     for name in names:
         wider = F.least if name.endswith("_low") else F.greatest
-        chosen.append(
-            F.when(F.col("own.n") >= MIN_GROUP_DOCUMENTS, F.col(f"own.{name}"))
-            .when(F.col("language.n") >= MIN_GROUP_DOCUMENTS, F.col(f"language.{name}"))
-            .otherwise(wider(f"language.{name}", f"corpus.{name}"))
-            .alias(name)
-        )
+        widened = wider(f"language.{name}", f"corpus.{name}")
+        usual = _blend("language.n", F.col(f"language.{name}"), widened)
+        chosen.append(_blend("own.n", F.col(f"own.{name}"), usual).alias(name))
     joined = own.join(language, F.col("lang").eqNullSafe(F.col("_lang"))).join(F.broadcast(corpus), F.lit(True))
     return stage_table(joined.select("lang", "source", *chosen), "quality-limits")
 
@@ -207,6 +211,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@works_on("doc_id", "lang", "source", "text")
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that pass the quality rules, with their columns unchanged."""
     return apply_rules(docs, docs.columns).where("kept").select(*docs.columns)

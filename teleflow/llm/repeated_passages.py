@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from teleflow.llm.common import documents, stage_table
+from teleflow.llm.common import documents, stage_table, works_on
 from teleflow.llm.hashing import StretchHashes, mix, text_groups
 
 DEPTH = 400
@@ -262,6 +262,7 @@ def repeated_passages_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))
 
 
+@works_on("text", "n_chars")
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` with repeated passages cut from the texts; every document stays.
 

@@ -34,7 +34,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from teleflow.llm.common import documents, stage_table
+from teleflow.llm.common import documents, stage_table, works_on
 from teleflow.llm.hashing import StretchHashes, mix, text_groups
 from teleflow.operators.graph import connected_components
 from teleflow.sources.lookup import bounded_broadcast
@@ -438,6 +438,7 @@ def similar_documents_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_groups(documents(spark, tables_dir))
 
 
+@works_on("doc_id", "text")
 def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` with one row of each group of similar documents: that with the smallest ``doc_id``.
 

@@ -192,6 +192,48 @@ def test_mix_reaches_targets(spark, docs, rows, no_docs):
     assert mixing.mix_documents(spark, no_docs, "").count() == 0
 
 
+def test_mix_takes_the_whole_budget(spark, docs, rows):
+    sized = docs.select("doc_id", "source", mixing.word_count(docs["text"]).alias("size"))
+    queued = mixing.fair_queue(sized).collect()
+    assert len(queued) == len(rows)
+    assert sum(sum(row["copies"]) for row in queued) == sum(row["size"] for row in queued)
+    # The stream in full, packet by packet.
+    stream = []
+    for row in queued:
+        for turn in range(3):
+            start = row["sent"] + turn * row["source_size"]
+            in_time = max(0, min(int(row["target"]) - start, row["size"]))
+            for first, words in ((start, in_time), (start + in_time, row["size"] - in_time)):
+                if words and first <= row["target"]:
+                    stream.append(((first + words) / row["target"], row["source"] is None, row["source"] or "", words))
+    left, taken = sum(row["size"] for row in queued), Counter()
+    for _, _, source, words in sorted(stream):
+        taken[source] += min(words, left)
+        left -= min(words, left)
+    found = Counter()
+    for row in queued:
+        found[row["source"] or ""] += sum(row["copies"])
+    assert found == taken
+
+
+@pytest.mark.parametrize(
+    "stage",
+    [quality.keep_good_documents, similar_documents.drop_similar, repeated_passages.cut_repeats, mixing.mix_documents],
+)
+def test_stages_return_further_columns_unchanged(spark, stage):
+    names = (
+        "base_failed _limits n_words n_lines kept _row _group text_id runs n_bytes rest source_size target sent _rank"
+        " size copies carried c0 packets node"
+    ).split()
+    draw = random.Random(3)
+    texts = {i: " ".join("".join(draw.choices("abcdefg", k=5)) for _ in range(60)) for i in range(12)}
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in [*names, "a.b"]])
+    found = stage(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_first_words(spark):
     df = spark.createDataFrame([("  a b\tc\n d ", 3)], "text string, n int")
     assert df.select(mixing.first_words(df["text"], df["n"])).first()[0] == "a b\tc"
