@@ -1,9 +1,9 @@
 """Approximate and sampled reports over the traffic events.
 
-Each trades a stated, bounded error for bounded memory per group:
+Most trade a stated, bounded error for bounded memory per group:
 HyperLogLog++ sketches for distinct counts, Greenwald-Khanna summaries for
-quantiles, MinHash buckets for similar host sets and a hash-based sample for
-quick per-carrier estimates.  All sketches merge partially before the shuffle.
+quantiles and a hash-based sample for quick per-carrier estimates.  All sketches
+merge partially before the shuffle.  Phones with similar host sets are found exactly.
 """
 
 from __future__ import annotations
@@ -86,14 +86,12 @@ def similar_phone_pairs_report(
 ) -> DataFrame:
     """Pairs of phones (with at least ``min_hosts`` hosts) whose host sets nearly coincide.
 
-    Candidates come from MinHash band buckets; reported pairs carry their
-    exact Jaccard similarity and have at least ``threshold``.
+    All pairs with a Jaccard similarity of at least ``threshold`` are reported
+    with their exact similarity.
     """
     events = tables.flow_events(spark, tables_dir).where(F.col("phone").isNotNull())
-    sets = events.select("phone", normalize_host("host").alias("host")).where(F.col("host").isNotNull()).distinct()
-    counts = sets.groupBy("phone").agg(F.count(F.lit(1)).alias("_hosts")).where(F.col("_hosts") >= min_hosts)
-    sets = sets.join(counts.select("phone"), "phone", "left_semi")
-    pairs = similar_pairs(sets, "phone", "host", threshold)
+    sets = events.select("phone", normalize_host("host").alias("host")).where(F.col("host").isNotNull())
+    pairs = similar_pairs(sets, "phone", "host", threshold, min_hosts)
     return pairs.select(F.col("a").alias("phone_a"), F.col("b").alias("phone_b"), "similarity")
 
 

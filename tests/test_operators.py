@@ -2,9 +2,11 @@
 
 import datetime as dt
 import math
+import itertools
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from teleflow.functions.routing import hash_bucket
@@ -129,6 +131,26 @@ def test_similar_pairs_find_all_close_sets_and_nothing_far(spark):
         assert abs(got[pair] - j) < 1e-12
 
 
+def test_similar_pairs_of_all_sizes_miss_none_at_low_thresholds(spark):
+    rng = random.Random(8)
+    sets = {}
+    for i in range(60):
+        whole = rng.sample(range(500), rng.choice([1, 2, 3, 5, 8, 9, 10, 19, 40, 90]))
+        sets[f"s{i:03d}"] = set(whole)
+        sets[f"t{i:03d}"] = set(rng.sample(whole, max(1, len(whole) - rng.choice([0, 1, 2, len(whole) // 3])))) | {rng.randrange(500)}
+    rows = [(entity, f"h{token}") for entity, tokens in sets.items() for token in tokens]
+    df = spark.createDataFrame(rows + rows[:20], "entity string, token string")
+    for threshold, least in ((0.5, 1), (2 / 3, 1), (0.9, 5)):
+        expected = {}
+        for a, b in itertools.combinations(sorted(sets), 2):
+            similarity = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            if similarity >= threshold and min(len(sets[a]), len(sets[b])) >= least:
+                expected[a, b] = similarity
+        got = [(r.a, r.b, r.similarity) for r in similar_pairs(df, threshold=threshold, min_tokens=least).collect()]
+        assert len(got) == len(expected) > 0
+        assert {(a, b): similarity for a, b, similarity in got} == pytest.approx(expected)
+
+
 def test_sequence_within_groups_matches_row_number(spark):
     base = dt.datetime(2026, 3, 2)
     rows = [("hot", i, base + dt.timedelta(seconds=(i * 37) % 5000)) for i in range(2000)]
