@@ -58,17 +58,17 @@ def for_new_records(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        arrived = first_arrival(batch).persist()
-        records = arrived
-        low, high = arrived.agg(F.min("event_id"), F.max("event_id")).first()
+        records = first_arrival(batch)
+        low, high = batch.agg(F.min("event_id"), F.max("event_id")).first()
         if low is not None and exists(spark, store):
             stored = spark.read.schema("event_id bigint, batch bigint").parquet(store)
             earlier = stored.where((F.col("batch") < batch_id) & F.col("event_id").between(low, high))
-            records = arrived.join(earlier, "event_id", "left_anti")
+            records = records.join(earlier, "event_id", "left_anti")
+        records = records.persist()
         handle(records, batch_id)
         ids = records.select("event_id").sortWithinPartitions("event_id")
         ids.write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
-        arrived.unpersist()
+        records.unpersist()
 
     return _available_now(events.writeStream.foreachBatch(load), checkpoint, once).start()
 

@@ -51,20 +51,24 @@ def start_quota_alerts(
         days = moved.agg(F.min("day"), F.max("day")).first()
         if days[0] is None:
             return
+        # Only phones and days that can cross the quota in this batch need their records in order.
+        rising = F.sum(F.greatest("bytes", F.lit(0))).alias("rising")
+        moved.groupBy(*KEYS).agg(F.sum("bytes").alias("moved"), rising).write.mode("overwrite").parquet(f"{sums}/batch={batch_id}")
+        batch_sums = spark.read.schema("phone string, day date, rising long").parquet(f"{sums}/batch={batch_id}")
         known = _earlier(spark, sums, SUMS_SCHEMA, batch_id, days).groupBy(*KEYS).agg(F.sum("moved").alias("moved"))
+        before = F.coalesce("moved", F.lit(0))
+        near = batch_sums.join(known, KEYS, "left").where(before + F.col("rising") > quota)
+        near = near.join(_earlier(spark, out, ALERTS_SCHEMA, batch_id, days), KEYS, "left_anti")
+        near = near.select(*KEYS, before.alias("before"))
         minute = F.floor(F.unix_seconds("ingest_ts") / 60)
-        running = running_sum_within_groups(moved, KEYS, ["ingest_ts", "event_id"], "bytes", minute)
-        total = F.coalesce("moved", F.lit(0)) + F.col("running")
-        over = running.join(known, KEYS, "left").withColumn("total", total).where(F.col("total") > quota)
-        first = F.min(F.struct("ingest_ts", "event_id", "total")).alias("first")
-        alerts = over.groupBy(*KEYS).agg(first).join(
-            _earlier(spark, out, ALERTS_SCHEMA, batch_id, days), KEYS, "left_anti"
+        running = running_sum_within_groups(
+            moved.join(near, KEYS), KEYS, ["ingest_ts", "event_id"], "bytes", minute
         )
+        over = running.withColumn("total", F.col("before") + F.col("running")).where(F.col("total") > quota)
+        alerts = over.groupBy(*KEYS).agg(F.min(F.struct("ingest_ts", "event_id", "total")).alias("first"))
         alerts.select(
             *KEYS, "first.event_id", F.col("first.ingest_ts").alias("alert_ts"), F.col("first.total").alias("bytes")
         ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        batch_sums = moved.groupBy(*KEYS).agg(F.sum("bytes").alias("moved"))
-        batch_sums.write.mode("overwrite").parquet(f"{sums}/batch={batch_id}")
 
     return for_new_records(events, raise_alerts, checkpoint, once)
 
