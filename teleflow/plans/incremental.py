@@ -29,8 +29,7 @@ _RUN = "run="
 FILES_AT_ONCE = 10_000
 
 
-def _split_checked(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    checked = with_validation(lines, LOG_LAYOUT)
+def _split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = checked.where(F.col("_reason").isNull()).select(*LOG_COLUMNS)
     rejects = checked.where(F.col("_reason").isNotNull()).select(
         "file_path", "line_no", "line", F.col("_reason").alias("reason")
@@ -82,9 +81,12 @@ def ingest_new_files(spark: SparkSession, landing_root: str, target: str, quaran
     files = (base + row.file_path for row in new.toLocalIterator())
     for number, block in enumerate(batched(files, FILES_AT_ONCE)):
         mode = "append" if number else "overwrite"
-        valid, rejects = _split_checked(read_numbered_lines(spark, landing_root, files=list(block)))
+        # Both tables come from one reading and checking of the files.
+        checked = with_validation(read_numbered_lines(spark, landing_root, files=list(block)), LOG_LAYOUT).persist()
+        valid, rejects = _split_checked(checked)
         valid.write.mode(mode).parquet(f"{target}/{_RUN}{run}")
         rejects.write.mode(mode).parquet(f"{quarantine}/{_RUN}{run}")
+        checked.unpersist()
     new.write.mode("overwrite").parquet(f"{ledger}/{_RUN}{run}")
     return run
 
@@ -123,7 +125,7 @@ def overwrite_day(spark: SparkSession, table: str, landing_root: str, day: str,
         lines = read_numbered_lines(spark, landing_root, files=files)
     else:
         lines = spark.createDataFrame([], "file_path string, line_no bigint, line string")
-    valid, rejects = _split_checked(lines)
+    valid, rejects = _split_checked(with_validation(lines, LOG_LAYOUT))
     staged = f"{table}/.new-day-{day}-{uuid.uuid4().hex[:12]}"
     valid.write.parquet(staged)
     rejects.write.mode("overwrite").parquet(f"{quarantine}/day={day}")
