@@ -120,7 +120,10 @@ def erase_phones(spark: SparkSession, root: str, phone_field: int, phones: DataF
     """
     lines = read_lines_with_source(spark, root)
     lines = lines.withColumn("phone", canonical_phone(F.get(split_fields("line"), phone_field)))
-    phones = bounded_broadcast(phones.select("phone").distinct(), MOST_ERASED)
+    # The phones are looked up several times, so they are derived once.
+    listed = scratch_path(spark, "phones")
+    phones.select(F.col("phone").cast("string")).distinct().write.parquet(listed)
+    phones = bounded_broadcast(spark.read.schema("phone string").parquet(listed), MOST_ERASED)
     path = scratch_path(spark, "erased")
     lines.join(phones, "phone", "left_semi").groupBy("file_path").agg(F.count(F.lit(1)).alias("removed")).write.parquet(path)
     removed = spark.read.schema("file_path string, removed long").parquet(path)

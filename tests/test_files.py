@@ -168,6 +168,20 @@ def test_a_copy_serves_jobs_like_its_source(spark, workdir):
         datasets.copy_files(spark, root, f"{workdir}/out/copy")
 
 
+def test_phones_to_erase_are_derived_once(spark, workdir):
+    # Made-up numbers.
+    root = write_tree(f"{workdir}/in", {"/a.log": b"0\t13000000001\tx\n0\t13000000002\ty\n"})
+    derived = spark.sparkContext.accumulator(0)
+
+    def count(phone):
+        derived.add(1)
+        return phone
+
+    phones = spark.range(1).select(F.udf(count, "string")(F.format_string("1300000000%d", F.col("id") + 1)).alias("phone"))
+    removed = datasets.erase_phones(spark, root, 1, phones).collect()
+    assert [row.removed for row in removed] == [1] and derived.value == 1
+
+
 def test_erased_phones_leave_no_line(spark, workdir, monkeypatch):
     # Made-up numbers.
     lines = ["0\t13000000001\tx", "0\t+8613000000001 \tshort", "", "0\t13000000002\ty", "0\t\tz\r"]
