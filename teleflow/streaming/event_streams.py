@@ -11,7 +11,8 @@ checkpoint folder and can be stopped and restarted at any point:
   is aggregated once and its partial sums are stored under its batch id, so
   a batch repeated after a failure replaces itself and adds nothing;
 * :func:`start_windowed_traffic` and :func:`start_phone_sessions` emit closed
-  event-time windows and sessions once the watermark passes them.
+  event-time windows and sessions once the watermark passes them
+  (:func:`read_records` reads them).
 
 The deduplicated and the cumulative tables use no watermark: records count
 exactly once however late they or their copies arrive.
@@ -21,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -88,7 +89,7 @@ def start_event_dedup(events: DataFrame, out: str, checkpoint: str, once: bool =
 
 
 def read_records(spark: SparkSession, out: str) -> DataFrame:
-    """The table written by :func:`start_event_dedup`."""
+    """The rows that :func:`start_event_dedup` or :func:`append_closed_groups` wrote."""
     return spark.read.parquet(out).drop("batch")
 
 
@@ -177,6 +178,56 @@ def with_carrier(prefixes: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return enrich
 
 
+def append_closed_groups(
+    events: DataFrame,
+    out: str,
+    checkpoint: str,
+    watermark: str,
+    once: bool,
+    to_groups: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    closes: F.Column,
+) -> StreamingQuery:
+    """Append groups of records to ``out`` as soon as the watermark reaches the time each one ``closes``.
+
+    The watermark trails the newest record so far by ``watermark``; records that
+    arrive behind it are dropped, and each other record counts once.
+    ``to_groups`` turns each record into a group of its own and ``merge`` unites
+    groups that belong together.  Only groups still open after a micro-batch and
+    the ids of its last minutes are kept for the next, so what is kept doesn't
+    grow with the batch.  A batch repeated after a failure replaces its own rows.
+    """
+    ids, still_open = (f"{checkpoint.rstrip('/')}/{name}" for name in ("recent-ids", "open-groups"))
+    delay = F.expr(f"INTERVAL '{watermark}'")
+
+    def reached(records: DataFrame) -> F.Column:
+        newest = records.agg(F.unix_millis(F.max("event_ts") - delay)).first()[0]
+        return F.timestamp_millis(F.lit(newest or 0))
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = batch.select("event_id", "event_ts")
+        if batch_id:
+            earlier = spark.read.schema(seen.schema).parquet(f"{ids}/batch={batch_id - 1}")
+            batch = batch.where(F.col("event_ts") > reached(earlier))
+            seen = batch.select("event_id", "event_ts").unionByName(earlier)
+        now = reached(seen)
+        seen.where(F.col("event_ts") + delay > now).write.mode("overwrite").parquet(f"{ids}/batch={batch_id}")
+        records = first_arrival(batch)
+        if batch_id:
+            records = records.join(earlier, "event_id", "left_anti")
+        groups = to_groups(records)
+        if batch_id:
+            groups = groups.unionByName(spark.read.schema(groups.schema).parquet(f"{still_open}/batch={batch_id - 1}"))
+        groups = merge(groups).persist()
+        groups.where(closes <= now).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        groups.where(closes > now).write.mode("overwrite").parquet(f"{still_open}/batch={batch_id}")
+        groups.unpersist()
+
+    needed = events.select("event_id", "event_ts", "ingest_ts", "phone", "up_flow", "down_flow")
+    return _available_now(needed.writeStream.foreachBatch(load), checkpoint, once).start()
+
+
 def start_windowed_traffic(
     events: DataFrame,
     prefixes: DataFrame,
@@ -213,13 +264,30 @@ def start_phone_sessions(
 ) -> StreamingQuery:
     """Phone sessions closed by ``gap_minutes`` of silence, appended once the
     watermark passes their end; records later than the watermark are dropped."""
-    timed = events.where(F.col("phone").isNotNull()).withWatermark("event_ts", watermark)
-    timed = timed.dropDuplicatesWithinWatermark(["event_id"])
-    gap = f"{gap_minutes * 60 * 1_000_000 + 1} microseconds"
-    sessions = timed.groupBy("phone", F.session_window("event_ts", gap).alias("s")).agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.sum(record_bytes()).alias("bytes"),
-    ).drop("s")
-    return _available_now(sessions.writeStream.format("parquet").outputMode("append"), checkpoint, once).start(out)
+    # A microsecond more than the gap, so that silence of exactly the gap doesn't end a session.
+    silence = F.expr(f"INTERVAL '{gap_minutes * 60 * 1_000_000 + 1} microseconds'")
+
+    def to_sessions(records: DataFrame) -> DataFrame:
+        return records.select(
+            "phone", F.col("event_ts").alias("session_start"), F.col("event_ts").alias("session_end"),
+            F.lit(1).cast("bigint").alias("events"), record_bytes().alias("bytes"),
+        )
+
+    def unite(sessions: DataFrame, key: str | F.Column) -> DataFrame:
+        return sessions.groupBy("phone", key).agg(
+            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+            F.sum("events").alias("events"), F.sum("bytes").alias("bytes"),
+        )
+
+    def merge(sessions: DataFrame) -> DataFrame:
+        # What starts within one stretch as long as the gap is one session, so a busy
+        # phone has few parts left to put in order.
+        stretch = F.floor(F.unix_seconds("session_start") / (gap_minutes * 60)).alias("stretch")
+        parts = unite(sessions, stretch).drop("stretch")
+        by_start = Window.partitionBy("phone").orderBy("session_start")
+        last_end = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+        parts = parts.withColumn("starts", F.when(F.col("session_start") >= last_end + silence, 1).otherwise(0))
+        return unite(parts.withColumn("session", F.sum("starts").over(by_start)), "session").drop("session")
+
+    known = events.where(F.col("phone").isNotNull())
+    return append_closed_groups(known, out, checkpoint, watermark, once, to_sessions, merge, F.col("session_end") + silence)
