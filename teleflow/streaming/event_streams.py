@@ -241,17 +241,20 @@ def start_windowed_traffic(
 
     Records later than the watermark are dropped; each record counts once.
     """
-    timed = events.withWatermark("event_ts", watermark).dropDuplicatesWithinWatermark(["event_id"])
-    enriched = with_carrier(prefixes)(timed)
-    per_window = enriched.groupBy(F.window("event_ts", window).alias("w"), "carrier").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.coalesce(F.sum(F.col("up_flow").cast("bigint")), F.lit(0)).alias("up_flow"),
-        F.coalesce(F.sum(F.col("down_flow").cast("bigint")), F.lit(0)).alias("down_flow"),
-    )
-    rows = per_window.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "carrier", "events", "up_flow", "down_flow"
-    )
-    return _available_now(rows.writeStream.format("parquet").outputMode("append"), checkpoint, once).start(out)
+
+    def to_windows(records: DataFrame) -> DataFrame:
+        timed = with_carrier(prefixes)(records).withColumn("w", F.window("event_ts", window))
+        return timed.select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "carrier",
+            F.lit(1).cast("bigint").alias("events"),
+            *[F.coalesce(F.col(c).cast("bigint"), F.lit(0)).alias(c) for c in ("up_flow", "down_flow")],
+        )
+
+    def merge(windows: DataFrame) -> DataFrame:
+        sums = [F.sum(c).alias(c) for c in ("events", "up_flow", "down_flow")]
+        return windows.groupBy("window_start", "window_end", "carrier").agg(*sums)
+
+    return append_closed_groups(events, out, checkpoint, watermark, once, to_windows, merge, F.col("window_end"))
 
 
 def start_phone_sessions(

@@ -2,6 +2,7 @@
 the learned reports on small built tables."""
 
 import datetime as dt
+import json
 import os
 import random
 import time
@@ -152,6 +153,49 @@ def test_stream_windows_close_after_the_watermark(spark, workdir):
     assert sorted(map(tuple, got)) == [(minute(n), minute(n + 5), "unknown", 1, 10, 20) for n in (0, 5, 10, 300)]
 
 
+@pytest.mark.parametrize("cuts", [[], [90, 91, 200]])
+def test_closing_streams_keep_only_what_is_still_open(spark, workdir, cuts):
+    draw = random.Random(5)
+    rows = [event(n, n * 7 if n % 3 else n // 3 * 20, 1, draw.choice(["130a", "130b", "9", None])) for n in range(300)]
+    # Silence of exactly the gap, then the record that closes everything before it.
+    rows += [event(900, 5_000, 1, "130a"), event(901, 5_030, 1, "130a"), event(902, 9_000, 1, "9")]
+    rows = sorted([*rows, *rows[::9]], key=lambda row: row[2])
+    slices = [rows[low:high] for low, high in zip([0, *cuts], [*cuts, len(rows)])]
+    records, newest = {}, None
+    for part in slices:
+        limit = newest and newest - dt.timedelta(minutes=10)
+        records |= {row[0]: row for row in part if limit is None or row[1] > limit}
+        newest = max(row[1] for row in part)
+    sessions, windows = [], {}
+    for phone in ("130a", "130b", "9"):
+        previous = None
+        for when in sorted(row[1] for row in records.values() if row[3] == phone and row[0] != 902):
+            if previous is None or when - previous > dt.timedelta(minutes=30):
+                sessions.append([phone, when, when, 0])
+            sessions[-1][2:], previous = [when, sessions[-1][3] + 1], when
+    for row in records.values():
+        key = (row[1] - dt.timedelta(minutes=row[1].minute % 5), "c1" if (row[3] or "").startswith("130") else "unknown")
+        if row[0] != 902:
+            windows[key] = windows.get(key, 0) + 1
+    prefixes = spark.createDataFrame([("130", "c1")], "prefix string, carrier string")
+    kept = []
+
+    def observed(query):
+        query.awaitTermination()
+        kept.extend(state["numRowsTotal"] for done in query.recentProgress for state in json.loads(done.json)["stateOperators"])
+        return query
+
+    out = f"{workdir}/out"
+    feed(spark, f"{workdir}/a", lambda s, c: observed(es.start_phone_sessions(s, f"{out}-s", c)), slices)
+    feed(spark, f"{workdir}/b", lambda s, c: observed(es.start_windowed_traffic(s, prefixes, f"{out}-w", c)), slices)
+    got = es.read_records(spark, f"{out}-s").select("phone", "session_start", "session_end", "events").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, sessions))
+    got = es.read_records(spark, f"{out}-w").select("window_start", "carrier", "events").collect()
+    assert {tuple(r)[:2]: r.events for r in got} == windows and len(got) == len(windows)
+    still_open = spark.read.parquet(f"{workdir}/a/ckpt/open-groups/batch={len(cuts)}").count() if not kept else 0
+    assert max(kept, default=still_open) <= 5
+
+
 def test_landing_stream_loads_files_with_old_times(spark, workdir):
     root, target, quarantine, checkpoint = (f"{workdir}/{n}" for n in ("land", "t", "q", "c"))
     data = "".join(line + "\n" for line in GOLDEN).encode()
