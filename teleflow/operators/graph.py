@@ -18,13 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from teleflow.session import scratch_path
+from teleflow.sources.scratch import write_scratch
 
 
 def _stored(df: DataFrame) -> DataFrame:
-    path = scratch_path(df.sparkSession, "components")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return write_scratch(df, "components")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
