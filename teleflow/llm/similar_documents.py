@@ -55,6 +55,8 @@ NEIGHBOURS = 3
 MEETINGS = 2
 LARGEST_ENUMERATED = 12
 POSTINGS_PER_SLICE = 300_000
+# A sketch of a set has two to this power bins, one bit each.
+SKETCH_BITS = 10
 
 _GAPS = np.isin(np.arange(256), [32, *range(9, 14)])
 _PLACES = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -391,11 +393,36 @@ def _next_apart(open_lists: DataFrame, meeting: int) -> DataFrame:
     return reduce(DataFrame.union, met)
 
 
-def _all_apart(open_lists: DataFrame) -> DataFrame:
-    """All pairs of members of a list that are of different components and can be similar."""
-    others = open_lists.toDF(*[c if c == "list" else f"other_{c}" for c in open_lists.columns])
+def sketches(texts: DataFrame) -> DataFrame:
+    """``node`` and ``sketch`` of the given texts: the bins that an odd number of the set's shingles fall into.
+
+    A shingle that only one of two sets holds changes one bin, so two sets
+    differ in at least as many shingles as their sketches differ in bins.
+    """
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in (whole.slice(at, 200) for whole in batches for at in range(0, len(whole), 200)):
+            unpacked = pa.array([unpack(text) for text in batch["packed"].to_pylist()], pa.large_binary())
+            bins = [np.bincount(s >> np.uint64(64 - SKETCH_BITS), minlength=1 << SKETCH_BITS) for s in shingle_sets(unpacked)]
+            drawn = [np.packbits(b & 1).view(np.int64) for b in bins]
+            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(drawn, pa.list_(pa.int64()))], names=["node", "sketch"])
+
+    return texts.mapInArrow(draw, "node long, sketch array<long>").distinct()
+
+
+def _all_apart(open_lists: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of members of a list that are of different components and can be similar.
+
+    Sketches rule out nearly all pairs below the threshold, so few texts are compared in full.
+    """
+    chosen = texts.join(open_lists.select("node").distinct(), "node", "left_semi")
+    drawn = stage_table(open_lists.join(sketches(chosen), "node"), "sketched-lists")
+    others = drawn.toDF(*[c if c == "list" else f"other_{c}" for c in drawn.columns])
     close = _can_be_similar(*map(F.col, ("size", "place", "other_size", "other_place")))
-    pairs = open_lists.join(others, "list").where((F.col("part") < F.col("other_part")) & close)
+    bins = [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range((1 << SKETCH_BITS) // 64)]
+    near = (100 + THRESHOLD) * reduce(Column.__add__, bins) <= (100 - THRESHOLD) * (F.col("size") + F.col("other_size"))
+    pairs = drawn.join(others, "list").where((F.col("part") < F.col("other_part")) & close & near)
     return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
 
 
@@ -418,7 +445,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     members = found.where("list IS NOT NULL").withColumnRenamed("a", "node").drop("b")
     for meeting in range(MEETINGS + 1):
         open_lists = _open_lists(members, connected_components(links))
-        rest = _all_apart(open_lists) if meeting == MEETINGS else _next_apart(open_lists, meeting)
+        rest = _all_apart(open_lists, texts) if meeting == MEETINGS else _next_apart(open_lists, meeting)
         links = stage_table(links.union(similar(rest, texts)), "links")
         members = open_lists.drop("part")
     return _with_components(sets, connected_components(links))

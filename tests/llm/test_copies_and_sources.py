@@ -11,8 +11,10 @@ from collections import Counter, defaultdict
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -191,3 +193,25 @@ def test_texts_with_very_long_white_space_have_the_ids_of_the_full_tokenizer():
     full = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     for text in ("a" + " " * 2_000_000 + "b", "\n" * 1_000_000, "x  y\t\t z " * 20_000, " " * 99_999 + "é", "<|endoftext|> a", ""):
         assert encode(text) == full.encode(text, add_special_tokens=False).ids
+
+
+def test_members_of_a_list_that_are_not_similar_make_no_pairs(spark):
+    draw = random.Random(4)
+    base = [f"w{k}" for k in range(200)]
+    # Each copy has 5 changed words, so two copies share about 65% of their shingles.
+    copies = [" ".join("x%d" % draw.randrange(10**6) if k in changed else w for k, w in enumerate(base)) for changed in (draw.sample(range(200), 5) for _ in range(60))]
+    texts = [*copies, copies[0] + " end"]
+    sets = list(similar_documents.shingle_sets(pa.array(texts)))
+    nodes = [similar_documents.set_name(s) for s in sets]
+    members = [(node, 1, len(s), 0, node) for node, s in zip(nodes, sets)]
+    lists = spark.createDataFrame(members, "node long, list long, size long, place long, part long")
+    packed = [(node, bytearray(zstandard.compress(text.encode()))) for node, text in zip(nodes, texts)]
+    found = similar_documents._all_apart(lists, spark.createDataFrame(packed, "node long, packed binary")).collect()
+    pairs = {frozenset(row) for row in found}
+    similar = set()
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b)):
+                similar.add(frozenset((nodes[i], nodes[j])))
+    assert frozenset((nodes[0], nodes[-1])) in similar <= pairs
+    assert len(pairs) <= len(similar) + len(nodes)
