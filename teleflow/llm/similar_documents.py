@@ -350,7 +350,8 @@ def similar(pairs: DataFrame, members: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(map(reaches, x, y), pa.bool_()))
 
     # The pairs are small beside the texts, so they go to the texts and only texts in pairs move.
-    pairs = bounded_broadcast(stage_table(pairs.distinct(), "candidate-pairs"), MOST_FREQUENT)
+    pairs = stage_table(_near_pairs(stage_table(pairs.distinct(), "candidate-pairs"), members), "near-pairs")
+    pairs = bounded_broadcast(pairs, MOST_FREQUENT)
     left = members.select(F.col("node").alias("a"), F.col("packed").alias("x")).join(pairs, "a")
     right = members.select(F.col("node").alias("b"), F.col("packed").alias("y")).join(pairs.select("b"), "b", "left_semi")
     both = left.join(right, "b").select("a", "b", "x", "y")
@@ -394,8 +395,10 @@ def _next_apart(open_lists: DataFrame, meeting: int) -> DataFrame:
 
 
 def sketches(texts: DataFrame) -> DataFrame:
-    """``node`` and ``sketch`` of the given texts: the bins that an odd number of the set's shingles fall into.
+    """``node``, ``sketch`` and ``total`` of the given texts.
 
+    The sketch holds the bins that an odd number of the set's shingles fall into,
+    and ``total`` is the number of these shingles.
     A shingle that only one of two sets holds changes one bin, so two sets
     differ in at least as many shingles as their sketches differ in bins.
     """
@@ -406,9 +409,29 @@ def sketches(texts: DataFrame) -> DataFrame:
             unpacked = pa.array([unpack(text) for text in batch["packed"].to_pylist()], pa.large_binary())
             bins = [np.bincount(s >> np.uint64(64 - SKETCH_BITS), minlength=1 << SKETCH_BITS) for s in shingle_sets(unpacked)]
             drawn = [np.packbits(b & 1).view(np.int64) for b in bins]
-            yield pa.RecordBatch.from_arrays([batch["node"], pa.array(drawn, pa.list_(pa.int64()))], names=["node", "sketch"])
+            columns = [batch["node"], pa.array(drawn, pa.list_(pa.int64())), pa.array([b.sum() for b in bins], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "sketch", "total"])
 
-    return texts.mapInArrow(draw, "node long, sketch array<long>").distinct()
+    return texts.mapInArrow(draw, "node long, sketch array<long>, total long").distinct()
+
+
+def _sketches_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Sketches of the given ``node`` values; the values go to the texts, so no text moves."""
+    nodes = bounded_broadcast(stage_table(nodes.distinct(), "sketched-nodes"), MOST_FREQUENT)
+    return sketches(texts.join(nodes, "node", "left_semi"))
+
+
+def _near(sketch: str, total: str, other_sketch: str, other_total: str) -> Column:
+    """Whether two sets may reach the threshold, judged by their sketches."""
+    bins = [F.bit_count(F.col(sketch)[i].bitwiseXOR(F.col(other_sketch)[i])) for i in range((1 << SKETCH_BITS) // 64)]
+    return (100 + THRESHOLD) * reduce(Column.__add__, bins) <= (100 - THRESHOLD) * (F.col(total) + F.col(other_total))
+
+
+def _near_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The node pairs ``(a, b)`` that may reach the threshold; sketches take far less room to compare than texts."""
+    drawn = stage_table(_sketches_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), texts), "sketches")
+    both = pairs.join(drawn.toDF("a", "x", "x_total"), "a").join(drawn.toDF("b", "y", "y_total"), "b")
+    return both.where(_near("x", "x_total", "y", "y_total")).select("a", "b")
 
 
 def _all_apart(open_lists: DataFrame, texts: DataFrame) -> DataFrame:
@@ -416,12 +439,10 @@ def _all_apart(open_lists: DataFrame, texts: DataFrame) -> DataFrame:
 
     Sketches rule out nearly all pairs below the threshold, so few texts are compared in full.
     """
-    chosen = texts.join(open_lists.select("node").distinct(), "node", "left_semi")
-    drawn = stage_table(open_lists.join(sketches(chosen), "node"), "sketched-lists")
+    drawn = stage_table(open_lists.join(_sketches_of(open_lists.select("node"), texts), "node"), "sketched-lists")
     others = drawn.toDF(*[c if c == "list" else f"other_{c}" for c in drawn.columns])
     close = _can_be_similar(*map(F.col, ("size", "place", "other_size", "other_place")))
-    bins = [F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("other_sketch")[i])) for i in range((1 << SKETCH_BITS) // 64)]
-    near = (100 + THRESHOLD) * reduce(Column.__add__, bins) <= (100 - THRESHOLD) * (F.col("size") + F.col("other_size"))
+    near = _near("sketch", "total", "other_sketch", "other_total")
     pairs = drawn.join(others, "list").where((F.col("part") < F.col("other_part")) & close & near)
     return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
 

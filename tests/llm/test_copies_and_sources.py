@@ -215,3 +215,17 @@ def test_members_of_a_list_that_are_not_similar_make_no_pairs(spark):
                 similar.add(frozenset((nodes[i], nodes[j])))
     assert frozenset((nodes[0], nodes[-1])) in similar <= pairs
     assert len(pairs) <= len(similar) + len(nodes)
+
+
+def test_pairs_of_texts_that_share_only_a_passage_are_not_compared_in_full(spark):
+    draw = random.Random(8)
+    passage = [f"p{k}" for k in range(60)]
+    texts = [" ".join([*passage, *(f"w{draw.randrange(10**6)}" for _ in range(140))]) for _ in range(20)]
+    texts += [texts[0] + " end", texts[1] + " other end"]
+    nodes = [similar_documents.set_name(s) for s in similar_documents.shingle_sets(pa.array(texts))]
+    packed = [(node, bytearray(zstandard.compress(text.encode()))) for node, text in zip(nodes, texts)]
+    members = spark.createDataFrame(packed, "node long, packed binary")
+    pairs = spark.createDataFrame([(a, b) for i, a in enumerate(nodes) for b in nodes[:i]], "a long, b long")
+    expected = {frozenset((nodes[0], nodes[20])), frozenset((nodes[1], nodes[21]))}
+    assert {frozenset(row) for row in similar_documents._near_pairs(pairs, members).collect()} == expected
+    assert {frozenset(row) for row in similar_documents.similar(pairs, members).collect()} == expected
