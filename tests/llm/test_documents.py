@@ -170,6 +170,23 @@ def test_cut_repeats_removes_whole_characters_only(spark):
     assert dict(cut.collect()) == {1: "a \ufffd b", 2: "1 one", 3: "2 two \ufffd"}
 
 
+def test_cut_repeats_removes_passages_of_fifty_words(spark):
+    draw = random.Random(9)
+
+    def words(count):
+        return " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(count))
+
+    passage, phrase = words(51), words(20)
+    own = [words(80) for _ in range(4)]
+    rows = [(i, f"{own[i]}\n{passage if i < 2 else phrase}\n{own[i + 1]}") for i in (0, 2)]
+    rows += [(1, f"{words(30)} {passage}"), (3, f"{phrase} {words(30)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = dict(repeated_passages.cut_repeats(spark, docs, "").collect())
+    assert passage not in cut[0] and passage not in cut[1]
+    assert cut[0].replace(" ", "").replace("\n", "") == (own[0] + own[1]).replace(" ", "")
+    assert cut[2] == rows[1][1] and cut[3] == rows[3][1]
+
+
 def test_mix_reaches_targets(spark, docs, rows, no_docs):
     mixed = mixing.mix_documents(spark, docs, "")
     sizes, taken = Counter(), Counter()
