@@ -18,6 +18,7 @@ from teleflow.operators.ordering import sequence_within_groups
 from teleflow.operators.runs import mark_runs
 from teleflow.sources import versioned
 from teleflow.sources.fs import exists
+from teleflow.sources.scratch import written_once
 
 RECORDS_SCHEMA = "event_id long, event_ts timestamp, phone string, mac string, batch long, day date"
 PERIODS_SCHEMA = "phone string, event_ts timestamp, event_id long, mac string, records long"
@@ -27,14 +28,16 @@ ORDER = ("event_ts", "event_id")
 def _new_records(spark: SparkSession, store: str, events: DataFrame, batch: int) -> DataFrame | None:
     """Store the records of ``events`` that no earlier batch brought, and return them."""
     arrived = first_arrival(events.select("event_id", "ingest_ts", "event_ts", "phone", "mac")).drop("ingest_ts")
-    if exists(spark, store):
-        # Ids grow with time, so those of a batch lie in a narrow range that Parquet statistics find.
-        low, high = arrived.agg(F.min("event_id"), F.max("event_id")).first()
-        known = stored_records(spark, store).where(F.col("event_id").between(low, high) & (F.col("batch") < batch))
-        arrived = arrived.join(known, "event_id", "left_anti")
-    path = f"{store}/batch={batch}"
-    dated = arrived.withColumn("day", utc_date("event_ts"))
-    dated.repartition("day", F.pmod("event_id", F.lit(8))).write.mode("overwrite").partitionBy("day").parquet(path)
+    # The events aren't read again for their range of ids.
+    with written_once(arrived, "arrived") as arrived:
+        if exists(spark, store):
+            # Ids grow with time, so those of a batch lie in a narrow range that Parquet statistics find.
+            low, high = arrived.agg(F.min("event_id"), F.max("event_id")).first()
+            known = stored_records(spark, store).where(F.col("event_id").between(low, high) & (F.col("batch") < batch))
+            arrived = arrived.join(known, "event_id", "left_anti")
+        path = f"{store}/batch={batch}"
+        dated = arrived.withColumn("day", utc_date("event_ts"))
+        dated.repartition("day", F.pmod("event_id", F.lit(8))).write.mode("overwrite").partitionBy("day").parquet(path)
     new = stored_records(spark, store).where(F.col("batch") == batch)
     return None if new.isEmpty() else new
 
@@ -57,34 +60,44 @@ def apply_batch(spark: SparkSession, root: str, events: DataFrame) -> None:
     if arrived is None:
         return
     new = arrived.dropna(subset=["phone", "mac"])
-    changed = new.groupBy("phone").agg(F.min(F.struct(*ORDER)).alias("since"))
-    first_day = new.agg(F.min("day")).first()[0]
     old = versioned.read_version(spark, periods) if current else spark.createDataFrame([], PERIODS_SCHEMA)
-    old = old.join(changed, "phone", "left").withColumn("start", F.struct(*ORDER))
+    old = old.withColumn("start", F.struct(*ORDER))
+    with written_once(_changed_phones(old, new), "changed-phones") as changed:
+        first_day = changed.agg(F.min("day")).first()[0]
+        later = stored_records(spark, store).where((F.col("batch") <= current) & (F.col("day") >= F.lit(first_day)))
+        later = later.dropna(subset=["phone", "mac"]).join(changed.select("phone", "since"), "phone")
+        later = later.where(F.struct(*ORDER) > F.col("since")).select("phone", *ORDER, "mac")
+        with written_once(later, "later-records") as later:
+            versioned.write_version(_merged(old, changed, later, new), periods, current + 1)
+    versioned.retire_before(spark, periods, current + 1)
 
-    later = stored_records(spark, store).where((F.col("batch") <= current) & (F.col("day") >= F.lit(first_day)))
-    later = later.dropna(subset=["phone", "mac"]).join(changed, "phone").where(F.struct(*ORDER) > F.col("since"))
-    counts = later.groupBy("phone").agg(F.count(F.lit(1)).alias("later"))
 
-    # The last period that starts before the new records may reach beyond the first of them.
+def _changed_phones(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row for each phone with ``new`` records: the first of them (``since``) and its ``day``,
+    the last period that starts before it and may reach beyond it (``edge``), and the number
+    of records in the periods ``after`` that."""
+    first = new.groupBy("phone").agg(F.min(F.struct(*ORDER)).alias("since"), F.min("day").alias("day"))
     before = F.col("start") < F.col("since")
-    edges = old.where("since IS NOT NULL").groupBy("phone").agg(
+    return first.join(old, "phone", "left").groupBy("phone", "since", "day").agg(
         F.max(F.when(before, F.struct("start", "mac", "records"))).alias("edge"),
         F.sum(F.when(~before, F.col("records")).otherwise(0)).alias("after"),
-    ).where("edge IS NOT NULL")
+    )
+
+
+def _merged(old: DataFrame, changed: DataFrame, later: DataFrame, new: DataFrame) -> DataFrame:
+    """All periods: ``old`` ones up to the new records, and those made again from there on."""
+    columns = ["phone", *ORDER, "mac"]
+    counts = later.groupBy("phone").agg(F.count(F.lit(1)).alias("later"))
     beyond = F.coalesce("later", F.lit(0)) - F.col("after")
-    heads = edges.join(counts, "phone", "left").select(
+    heads = changed.where("edge IS NOT NULL").join(counts, "phone", "left").select(
         "phone", "edge.start.*", "edge.mac", (F.col("edge.records") - beyond).alias("records")
     )
-    columns = ["phone", *ORDER, "mac"]
-    rows = later.select(*columns).union(new.select(*columns)).withColumn("records", F.lit(1).cast("long")).union(heads)
+    rows = later.union(new.select(*columns)).withColumn("records", F.lit(1).cast("long")).union(heads)
     runs = mark_runs(rows, "phone", ORDER, "mac", utc_hour_start("event_ts"))
     runs = runs.groupBy("phone", "run").agg(F.min("mac").alias("mac"), F.sum("records").alias("records"))
-    kept = old.join(edges.select("phone", "edge"), "phone", "left")
+    kept = old.join(changed.select("phone", "since", "edge"), "phone", "left")
     kept = kept.where(F.col("since").isNull() | (F.col("start") < F.col("edge.start")))
-    result = kept.select(*columns, "records").union(runs.select("phone", "run.*", "mac", "records"))
-    versioned.write_version(result, periods, current + 1)
-    versioned.retire_before(spark, periods, current + 1)
+    return kept.select(*columns, "records").union(runs.select("phone", "run.*", "mac", "records"))
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:

@@ -88,3 +88,26 @@ def test_runs_cross_slices(spark, width):
         expected[key, n] = (expected[key, n - 1][0] if same else n, value)
     marked = mark_runs(spark.createDataFrame(rows, "key string, n long, value string"), "key", ["n"], "value", F.floor(F.col("n") / width))
     assert {(r.key, r.n): (r.run.n, r.value) for r in marked.collect()} == expected
+
+
+def test_events_of_a_batch_are_read_once(spark, workdir):
+    rows = made_up_events()
+    device_history.apply_batch(spark, workdir, spark.createDataFrame(rows[:200], SCHEMA))
+    read = spark.sparkContext.accumulator(0)
+
+    def count(event_id):
+        read.add(1)
+        return event_id
+
+    later = spark.createDataFrame(rows[200:], SCHEMA).withColumn("event_id", F.udf(count, "long")("event_id"))
+    device_history.apply_batch(spark, workdir, later)
+    assert read.value == len(rows) - 200
+    assert history_of(spark, workdir) == expected_history(rows)
+
+
+def test_records_without_phone_or_device_change_no_period(spark, workdir):
+    rows = [(1, START, START, "a", "m1", 1), (2, START + timedelta(hours=1), START, "a", "m2", 1)]
+    odd = [(3, START, START, None, "m1", 1), (4, START, START, "a", None, 1)]
+    for batch in (rows, odd, [], odd, rows):
+        device_history.apply_batch(spark, workdir, spark.createDataFrame(batch, SCHEMA))
+    assert history_of(spark, workdir) == expected_history(rows)
