Daily quota alerts (stream_quota_alerts): read fewer columns, find records near the quota once

Symptom: each micro-batch was read, put in order and kept with all 13 columns of the stream, and the records near the quota were looked up twice.
Evidence: Spark's event log of the whole query on 1 million events (local[8], one run each, same rows returned) showed 479 MB read and 244 MB of shuffle.
Fix: the stream is cut to the six columns that alerts need, and the records near the quota are written once before they are added up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1604 -> 1114 s, shuffle 2.65 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 7.83 -> 4.34 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 298 -> 268 MB; at 6 GB of input CPU 3438 -> 2726 s, shuffle 15.22 -> 10.05 GB, spill 0.00 -> 0.00 GB, read 46.77 -> 25.39 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1377 -> 1089 s, shuffle 2.50 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 4.26 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 293 -> 268 MB.

@@ -16,6 +16,7 @@ from teleflow.functions.phones import record_bytes
 from teleflow.functions.times import utc_date
 from teleflow.operators.ordering import running_sum_within_groups
 from teleflow.sources.fs import exists
+from teleflow.sources.scratch import written_once
 from teleflow.streaming.event_streams import for_new_records
 
 DAILY_QUOTA = 200_000
@@ -61,16 +62,17 @@ def start_quota_alerts(
         near = near.join(_earlier(spark, out, ALERTS_SCHEMA, batch_id, days), KEYS, "left_anti")
         near = near.select(*KEYS, before.alias("before"))
         minute = F.floor(F.unix_seconds("ingest_ts") / 60)
-        running = running_sum_within_groups(
-            moved.join(near, KEYS), KEYS, ["ingest_ts", "event_id"], "bytes", minute
-        )
-        over = running.withColumn("total", F.col("before") + F.col("running")).where(F.col("total") > quota)
-        alerts = over.groupBy(*KEYS).agg(F.min(F.struct("ingest_ts", "event_id", "total")).alias("first"))
-        alerts.select(
-            *KEYS, "first.event_id", F.col("first.ingest_ts").alias("alert_ts"), F.col("first.total").alias("bytes")
-        ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        with written_once(moved.join(near, KEYS), "near-quota") as near_quota:
+            running = running_sum_within_groups(near_quota, KEYS, ["ingest_ts", "event_id"], "bytes", minute)
+            over = running.withColumn("total", F.col("before") + F.col("running")).where(F.col("total") > quota)
+            alerts = over.groupBy(*KEYS).agg(F.min(F.struct("ingest_ts", "event_id", "total")).alias("first"))
+            alerts.select(
+                *KEYS, "first.event_id", F.col("first.ingest_ts").alias("alert_ts"), F.col("first.total").alias("bytes")
+            ).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    return for_new_records(events, raise_alerts, checkpoint, once)
+    # A micro-batch is read with all columns of the stream, so the others are left out before.
+    needed = events.select("event_id", "event_ts", "ingest_ts", "phone", "up_flow", "down_flow")
+    return for_new_records(needed, raise_alerts, checkpoint, once)
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:

@@ -111,6 +111,22 @@ def test_quota_alerts_are_the_same_however_the_stream_is_cut(spark, workdir, cut
     assert quota_alerts.read_alerts(spark, out).count() == len(expected) > 1
 
 
+def test_quota_alerts_read_only_the_columns_they_need(spark, workdir, monkeypatch):
+    columns, load = [], quota_alerts.for_new_records
+
+    def observed(events, *args):
+        columns.extend(events.columns)
+        return load(events, *args)
+
+    monkeypatch.setattr(quota_alerts, "for_new_records", observed)
+    # Equal times of arrival, a missing counter and a record without a phone.
+    rows = [event(2, 0, 1, "p1"), event(1, 0, 1, "p1", up=None), event(3, 0, 1, None, up=900), event(3, 0, 1, None, up=900)]
+    out = f"{workdir}/alerts"
+    feed(spark, workdir, lambda s, c: quota_alerts.start_quota_alerts(s, out, c, quota=45), [rows])
+    assert [(r.phone, r.event_id, r.bytes) for r in quota_alerts.read_alerts(spark, out).collect()] == [("p1", 2, 50)]
+    assert set(columns) == {"event_id", "event_ts", "ingest_ts", "phone", "up_flow", "down_flow"}
+
+
 def test_stream_totals_count_each_record_once(spark, workdir):
     root = f"{workdir}/totals"
     feed(spark, workdir, lambda s, c: es.start_merged_aggregate(s, root, c, lambda b: ["phone"], es.count_and_flows))
