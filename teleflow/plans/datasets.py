@@ -26,6 +26,8 @@ from teleflow.sources.named_files import write_named_files
 
 # Phones to erase, and files that hold them, are sent to all tasks up to this number.
 MOST_ERASED = 1_000_000
+# Up to this number, files to rewrite are read by name, so that the others aren't read again.
+MOST_NAMED = 1_000
 
 
 def file_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -118,17 +120,25 @@ def erase_phones(spark: SparkSession, root: str, phone_field: int, phones: DataF
     A file is replaced only by its complete new version, so a run that stops
     leaves each file either old or new, and the next run does the rest.
     """
-    lines = read_lines_with_source(spark, root)
-    lines = lines.withColumn("phone", canonical_phone(F.get(split_fields("line"), phone_field)))
+
+    def read(files: list[str] | None = None) -> DataFrame:
+        lines = read_lines_with_source(spark, root, files=files)
+        return lines.withColumn("phone", canonical_phone(F.get(split_fields("line"), phone_field)))
+
     # The phones are looked up several times, so they are derived once.
     listed = scratch_path(spark, "phones")
     phones.select(F.col("phone").cast("string")).distinct().write.parquet(listed)
     phones = bounded_broadcast(spark.read.schema("phone string").parquet(listed), MOST_ERASED)
     path = scratch_path(spark, "erased")
-    lines.join(phones, "phone", "left_semi").groupBy("file_path").agg(F.count(F.lit(1)).alias("removed")).write.parquet(path)
+    read().join(phones, "phone", "left_semi").groupBy("file_path").agg(F.count(F.lit(1)).alias("removed")).write.parquet(path)
     removed = spark.read.schema("file_path string, removed long").parquet(path)
-    if not removed.isEmpty():
-        kept = lines.join(bounded_broadcast(removed.select("file_path"), MOST_ERASED), "file_path", "left_semi")
+    names = removed.select("file_path")
+    some = [root.rstrip("/") + row.file_path for row in names.limit(MOST_NAMED + 1).collect()]
+    if some:
+        if len(some) <= MOST_NAMED:
+            kept = read(some)
+        else:
+            kept = read().join(bounded_broadcast(names, MOST_ERASED), "file_path", "left_semi")
         kept = kept.join(phones, "phone", "left_anti")
         write_named_files(kept, removed, root, ["_split_start", "_row_id"], place=replace_file)
     return removed

@@ -182,6 +182,27 @@ def test_phones_to_erase_are_derived_once(spark, workdir):
     assert [row.removed for row in removed] == [1] and derived.value == 1
 
 
+@pytest.mark.parametrize("most", [1_000, 1])
+def test_erasure_reads_only_files_to_rewrite_again(spark, workdir, monkeypatch, most):
+    # Made-up numbers.
+    hit, other = b"0\t13000000001\tx\n0\t13000000002\ty\n", b"0\t13000000002\ty\n"
+    root = write_tree(f"{workdir}/in", {"/a+b {1}%20.log": hit, "/c/d'.log": hit, "/e.log": other})
+    write = datasets.write_named_files
+
+    def without_other_file(*args, **options):
+        if most > 1:
+            os.rename(f"{root}/e.log", f"{workdir}/e.log")
+        write(*args, **options)
+
+    monkeypatch.setattr(datasets, "MOST_NAMED", most)
+    monkeypatch.setattr(datasets, "write_named_files", without_other_file)
+    removed = datasets.erase_phones(spark, root, 1, spark.createDataFrame([("13000000001",)], "phone string"))
+    assert {tuple(row) for row in removed.collect()} == {("/a+b {1}%20.log", 1), ("/c/d'.log", 1)}
+    for name in ("a+b {1}%20.log", "c/d'.log"):
+        with open(f"{root}/{name}", "rb") as left:
+            assert left.read() == other
+
+
 def test_erased_phones_leave_no_line(spark, workdir, monkeypatch):
     # Made-up numbers.
     lines = ["0\t13000000001\tx", "0\t+8613000000001 \tshort", "", "0\t13000000002\ty", "0\t\tz\r"]
